@@ -49,7 +49,7 @@ def stg_customers(customers: DataFrame, as_of=None, run_ts=None) -> DataFrame:
 def stg_medical_checkups(checkups: DataFrame, run_ts=None) -> DataFrame:
     m = checkups
     b = body.bmi_value(m.height_cm, m.weight_kg)
-    return m.where((m.height_cm > 0) & (m.weight_kg > 0)).select(
+    return m.where(STAGING_FILTERS["medical_checkups"](m)).select(
         m.checkup_id,
         m.customer_id,
         m.checkup_date,
@@ -68,7 +68,7 @@ def stg_medical_checkups(checkups: DataFrame, run_ts=None) -> DataFrame:
 def stg_blood_pressure_readings(readings: DataFrame, run_ts=None) -> DataFrame:
     r = readings
     s, d, h = r.systolic_pressure, r.diastolic_pressure, r.heart_rate
-    return r.where(s.isNotNull() & d.isNotNull() & h.isNotNull()).select(
+    return r.where(STAGING_FILTERS["blood_pressure_readings"](r)).select(
         r.reading_id,
         r.checkup_id,
         s.cast("int").alias("systolic_pressure"),
@@ -89,7 +89,7 @@ def stg_blood_pressure_readings(readings: DataFrame, run_ts=None) -> DataFrame:
 def stg_blood_sugar_readings(readings: DataFrame, run_ts=None) -> DataFrame:
     r = readings
     g, t = r.glucose_level, r.measurement_type
-    return r.where(g.isNotNull() & t.isNotNull()).select(
+    return r.where(STAGING_FILTERS["blood_sugar_readings"](r)).select(
         r.reading_id,
         r.checkup_id,
         g.cast("decimal(6,2)").alias("glucose_level"),
@@ -110,8 +110,7 @@ def stg_blood_sugar_readings(readings: DataFrame, run_ts=None) -> DataFrame:
 def stg_cholesterol_readings(readings: DataFrame, run_ts=None) -> DataFrame:
     r = readings
     tc, ldl, hdl, tg = r.total_cholesterol, r.ldl_cholesterol, r.hdl_cholesterol, r.triglycerides
-    keep = tc.isNotNull() & ldl.isNotNull() & hdl.isNotNull() & tg.isNotNull()
-    return r.where(keep).select(
+    return r.where(STAGING_FILTERS["cholesterol_readings"](r)).select(
         r.reading_id,
         r.checkup_id,
         tc.cast("decimal(6,2)").alias("total_cholesterol"),
@@ -141,7 +140,7 @@ def stg_cholesterol_readings(readings: DataFrame, run_ts=None) -> DataFrame:
 def stg_sodium_readings(readings: DataFrame, run_ts=None) -> DataFrame:
     r = readings
     n, t = r.sodium_level, r.test_type
-    return r.where(n.isNotNull()).select(
+    return r.where(STAGING_FILTERS["sodium_readings"](r)).select(
         r.reading_id,
         r.checkup_id,
         n.cast("decimal(6,2)").alias("sodium_level"),
@@ -164,6 +163,30 @@ def stg_sodium_readings(readings: DataFrame, run_ts=None) -> DataFrame:
     )
 
 
+# Row filters of the staging datasets, as predicates on the raw table.
+STAGING_FILTERS = {
+    "medical_checkups": lambda m: (m.height_cm > 0) & (m.weight_kg > 0),
+    "blood_pressure_readings": lambda r: (r.systolic_pressure.isNotNull()
+                                          & r.diastolic_pressure.isNotNull()
+                                          & r.heart_rate.isNotNull()),
+    "blood_sugar_readings": lambda r: r.glucose_level.isNotNull() & r.measurement_type.isNotNull(),
+    "cholesterol_readings": lambda r: (r.total_cholesterol.isNotNull() & r.ldl_cholesterol.isNotNull()
+                                       & r.hdl_cholesterol.isNotNull()
+                                       & r.triglycerides.isNotNull()),
+    "sodium_readings": lambda r: r.sodium_level.isNotNull(),
+}
+
+# Data-quality flags of the reading datasets, as expressions on the raw table.
+QUALITY_FLAGS = {
+    "blood_pressure_readings": lambda r: pressure.pressure_quality_flag(
+        r.systolic_pressure, r.diastolic_pressure, r.heart_rate),
+    "blood_sugar_readings": lambda r: glucose.glucose_quality_flag(r.glucose_level,
+                                                                   r.measurement_type),
+    "cholesterol_readings": lambda r: lipids.lipid_quality_flag(
+        r.total_cholesterol, r.ldl_cholesterol, r.hdl_cholesterol, r.triglycerides),
+    "sodium_readings": lambda r: sodium.sodium_quality_flag(r.sodium_level, r.test_type),
+}
+
 STAGING_BUILDERS = {
     "stg_customers": ("customers", stg_customers),
     "stg_medical_checkups": ("medical_checkups", stg_medical_checkups),

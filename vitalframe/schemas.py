@@ -11,8 +11,23 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(6,2)": T.DecimalType(6, 2),
+}
+
+
 def _struct(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """Build a schema from ``"name type, name type, ..."``; every field is nullable."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.split(" ")
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 @dataclass(frozen=True)

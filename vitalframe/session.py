@@ -28,6 +28,7 @@ def build_session(master: str | None = None, app_name: str = "vitalframe",
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
     conf.setdefault("spark.ui.enabled", "false")
+    conf.setdefault("spark.ui.showConsoleProgress", "false")
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
