@@ -78,9 +78,18 @@ def clean_text(c: Column) -> Column:
     return F.btrim(c, F.lit(TRIM_CHARACTERS))
 
 
+def unicode_lower(c: Column) -> Column:
+    """Lower-case text; capital dotted I (U+0130) becomes a plain 'i'.
+
+    Java's locale-free lower-casing turns U+0130 into 'i' plus a combining dot;
+    mapping it first gives the single letter that SQL engines usually return.
+    """
+    return F.lower(F.translate(c, "\u0130", "i"))
+
+
 def clean_lower(c: Column) -> Column:
     """Lower-case, then trim as :func:`clean_text`."""
-    return clean_text(F.lower(c))
+    return clean_text(unicode_lower(c))
 
 
 def year_difference(start: Column, end: Column) -> Column:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.common import clean_text
+from ..functions.common import clean_text, unicode_lower
 from ..operators.components import connected_components
 from .marts import patient_history
 from .staging import Staging
 
 
 def _norm(c):
-    return F.lower(clean_text(c))
+    return unicode_lower(clean_text(c))
 
 
 def duplicate_patient_groups(customers: DataFrame) -> DataFrame:

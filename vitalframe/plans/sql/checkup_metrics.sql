@@ -1,0 +1,6 @@
+-- Per patient over staged checkups: count, first and latest visit, mean BMI, any high BMI risk.
+SELECT customer_id, count(*) AS total_checkups,
+  min(checkup_date) AS first_checkup_date, max(checkup_date) AS latest_checkup_date,
+  CAST(sum(bmi) * 100 AS DOUBLE) / (count(bmi) * 100) AS avg_bmi,
+  CAST(max(CASE WHEN health_risk_level = 'High' THEN 1 ELSE 0 END) AS INTEGER) AS has_high_health_risk
+FROM stg_medical_checkups GROUP BY customer_id

@@ -1,0 +1,3 @@
+-- Every staged patient's age group with the classes of their latest pressure reading.
+SELECT s.customer_id, s.age_group, l.bp_category, l.bp_risk_level
+FROM stg_customers s LEFT JOIN latest_bp_readings l ON l.customer_id = s.customer_id

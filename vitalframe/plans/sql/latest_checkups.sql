@@ -1,0 +1,4 @@
+-- Per patient, the latest staged checkup (ties on the date broken by the larger checkup_id).
+SELECT customer_id, checkup_id, checkup_date, bmi, bmi_category, health_risk_level FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY checkup_date DESC NULLS LAST, checkup_id DESC) AS rn
+  FROM stg_medical_checkups WHERE customer_id IS NOT NULL) WHERE rn = 1
