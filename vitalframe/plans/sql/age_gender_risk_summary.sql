@@ -1,0 +1,5 @@
+-- Lifetime risk summary per age group and gender as stored.
+SELECT age_group, gender, count(*) AS patients, avg(CAST(total_risk_flags AS DOUBLE)) AS mean_risk_flags,
+  count(*) FILTER (WHERE overall_risk_category = 'High Risk') AS high_risk_patients,
+  count(*) FILTER (WHERE engagement_status = 'Never') AS never_seen
+FROM dim_customers GROUP BY age_group, gender

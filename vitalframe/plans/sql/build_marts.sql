@@ -1,0 +1,4 @@
+-- Row counts of the six staging views and the two marts of one build.
+SELECT view_name AS model_name, row_count FROM publish_staging_views
+UNION ALL SELECT 'dim_customers', count(*) FROM dim_customers
+UNION ALL SELECT 'clinical_risk_profile', count(*) FROM clinical_risk_profile

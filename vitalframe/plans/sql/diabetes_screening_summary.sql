@@ -1,0 +1,12 @@
+-- Per age group: patients, diabetes and prediabetes indicators, both, and screened patients.
+WITH screened AS (
+  SELECT DISTINCT c.customer_id FROM stg_blood_sugar_readings r
+  JOIN stg_medical_checkups c ON c.checkup_id = r.checkup_id
+)
+SELECT d.age_group, count(*) AS patients,
+  count(*) FILTER (WHERE has_diabetes_indicators = 1) AS diabetes,
+  count(*) FILTER (WHERE has_prediabetes_indicators = 1) AS prediabetes,
+  count(*) FILTER (WHERE has_diabetes_indicators = 1 AND has_prediabetes_indicators = 1) AS both,
+  count(*) FILTER (WHERE s.customer_id IS NOT NULL) AS screened
+FROM dim_customers d LEFT JOIN screened s ON s.customer_id = d.customer_id
+GROUP BY d.age_group

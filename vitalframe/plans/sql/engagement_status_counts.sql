@@ -1,0 +1,3 @@
+-- Patients per engagement status and their mean number of checkups.
+SELECT engagement_status, count(*) AS patients, avg(CAST(total_checkups AS DOUBLE)) AS mean_checkups
+FROM dim_customers GROUP BY engagement_status

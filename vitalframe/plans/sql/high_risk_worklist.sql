@@ -1,0 +1,5 @@
+-- The 100 patients with the highest composite score (ties by customer_id).
+SELECT CAST(row_number() OVER (ORDER BY composite_risk_score DESC, customer_id) AS INTEGER) AS position,
+  customer_id, composite_risk_score, care_priority, primary_clinical_recommendation
+FROM clinical_risk_profile
+ORDER BY composite_risk_score DESC, customer_id LIMIT 100

@@ -1,0 +1,6 @@
+-- High lifetime-risk patients last seen six or more months ago.
+SELECT customer_id, email, engagement_status, latest_checkup_date, total_risk_flags,
+  CAST((year(current_date) - year(latest_checkup_date)) * 12
+       + (month(current_date) - month(latest_checkup_date)) AS INTEGER) AS months_since_visit
+FROM dim_customers
+WHERE overall_risk_category = 'High Risk' AND engagement_status IN ('Overdue', 'Inactive')

@@ -1,0 +1,3 @@
+-- A restarted patient merge ends as one clean merge of the batch.
+SELECT * FROM customers WHERE customer_id NOT IN (SELECT customer_id FROM dedupe_batch_by_key)
+UNION ALL SELECT * FROM dedupe_batch_by_key

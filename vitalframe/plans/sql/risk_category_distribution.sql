@@ -1,0 +1,3 @@
+-- Patients per current risk category and care priority.
+SELECT overall_risk_category, care_priority, count(*) AS patients
+FROM clinical_risk_profile GROUP BY overall_risk_category, care_priority

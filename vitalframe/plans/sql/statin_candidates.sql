@@ -1,0 +1,4 @@
+-- Patients whose latest lipid panel recommends a statin.
+SELECT l.customer_id, s.age_group, l.reading_id, l.checkup_date, l.ldl_cholesterol, l.cardiovascular_risk_level
+FROM latest_cholesterol_readings l LEFT JOIN stg_customers s ON s.customer_id = l.customer_id
+WHERE l.treatment_recommendation = 'Statin Recommended'

@@ -1,0 +1,2 @@
+-- The streamed latest pressure reading per patient equals the batch result.
+SELECT * FROM latest_bp_readings
