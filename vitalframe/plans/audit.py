@@ -39,5 +39,5 @@ def batch_change_audit(stored: DataFrame, batch: DataFrame, spec: TableSpec) ->
                         as_text(F.col(f"o_{c}"), types[c]).alias("old_value"),
                         as_text(F.col(f"n_{c}"), types[c]).alias("new_value")))
         for c in cols])
-    exploded = both.select(key, F.explode(F.filter(changes, lambda x: x.isNotNull())).alias("d"))
+    exploded = both.select(key, F.explode(changes).alias("d")).where(F.col("d").isNotNull())
     return exploded.select(key, "d.column_name", "d.old_value", "d.new_value")

@@ -63,60 +63,99 @@ def range_violations(df: DataFrame, column: str, low, high) -> DataFrame:
 # --- the suite ----------------------------------------------------------------------
 
 
-def _row_level(table: DataFrame, checks: list[Check]) -> DataFrame:
-    """Failure counts of all not-null, accepted-value and range checks of one table."""
-    aggs = []
-    for i, chk in enumerate(checks):
-        c = F.col(chk.column)
-        if chk.check == "not_null":
-            agg = F.count_if(c.isNull())
-        elif chk.check == "accepted_values":
-            agg = F.count_distinct(F.when(~_accepted(c, chk.values), c))
-        else:
-            agg = F.count_if(_outside(c, chk.low, chk.high))
-        aggs.append(agg.cast("bigint").alias(f"m{i}"))
-    counts = table.agg(*aggs)
-    stack = ", ".join(f"'{chk.column}', '{chk.check}', m{i}" for i, chk in enumerate(checks))
-    return counts.selectExpr(f"stack({len(checks)}, {stack}) AS (column_name, check_name, failures)")
-
-
-def _unique(table: DataFrame, chk: Check) -> DataFrame:
-    repeated = unique_violations(table, chk.column)
-    return repeated.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(chk.column).alias("column_name"), F.lit("unique").alias("check_name"), "failures")
-
-
-def _relationship(child: DataFrame, parent: DataFrame, chk: Check) -> DataFrame:
-    orphans = relationship_violations(child.select(chk.column), chk.column, parent, chk.parent[1])
-    return orphans.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(chk.column).alias("column_name"), F.lit("relationships").alias("check_name"),
-        "failures")
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return repr(v)
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _tag_sql(i: int, value: str | None, rows: int = 1, parent: int = 0) -> str:
+    v = "CAST(NULL AS STRING)" if value is None else f"CAST({value} AS STRING)"
+    return f"named_struct('i', {i}, 'v', {v}, 'n', CAST({rows} AS BIGINT), 'parent', {parent})"
+
+
+def _check_tags(i: int, chk: Check) -> list[tuple[str, str]]:
+    """(table, SQL expression) pairs: the tag a row emits for one check, or NULL."""
+    c = _ident(chk.column)
+    if chk.check == "not_null":
+        return [(chk.table, f"CASE WHEN {c} IS NULL THEN {_tag_sql(i, None)} END")]
+    if chk.check == "range":
+        cond = f"{c} < {_sql_literal(chk.low)} OR {c} > {_sql_literal(chk.high)}"
+        return [(chk.table, f"CASE WHEN {cond} THEN {_tag_sql(i, None)} END")]
+    if chk.check == "accepted_values":
+        values = ", ".join(_sql_literal(v) for v in chk.values)
+        return [(chk.table, f"CASE WHEN {c} IS NOT NULL AND NOT ({c} IN ({values})) "
+                            f"THEN {_tag_sql(i, c)} END")]
+    if chk.check == "unique":
+        return [(chk.table, f"CASE WHEN {c} IS NOT NULL THEN {_tag_sql(i, c)} END")]
+    if chk.check == "relationships":
+        ptable, pcol = chk.parent
+        pc = _ident(pcol)
+        return [(chk.table, f"CASE WHEN {c} IS NOT NULL THEN {_tag_sql(i, c)} END"),
+                (ptable, f"CASE WHEN {pc} IS NOT NULL THEN {_tag_sql(i, pc, 0, 1)} END")]
+    raise ValueError(f"unknown check {chk.check!r}")
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Evaluate checks over named tables into ``(layer, table_name, column_name,
-    check_name, failures, passed)``, one row per check."""
-    by_table: dict[tuple[str, str], list[Check]] = defaultdict(list)
-    for chk in checks:
-        by_table[(chk.layer, chk.table)].append(chk)
-    parts: list[DataFrame] = []
-    for (layer, name), group in by_table.items():
-        table = tables[name]
-        row_level = [c for c in group if c.check in ("not_null", "accepted_values", "range")]
-        pieces = []
-        if row_level:
-            pieces.append(_row_level(table, row_level))
-        pieces += [_unique(table, c) for c in group if c.check == "unique"]
-        pieces += [_relationship(table, tables[c.parent[0]], c)
-                   for c in group if c.check == "relationships"]
-        for p in pieces:
-            parts.append(p.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
-                                  "column_name", "check_name",
-                                  F.col("failures").cast("bigint").alias("failures")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.col("failures") == 0)
+    check_name, failures, passed)``, one row per check.
+
+    Every table is scanned once.  Each row emits small tags ``(check, value)``:
+    a NULL for a not-null check, an out-of-range mark, a value outside an
+    accepted list, every value of a column that must be unique, every child key
+    and every parent key of a relationship.  All tables' tags go through one
+    keyed aggregation on ``(check, value)`` -- combined map-side, so a value
+    held by a third of all rows costs one row per task -- and one tiny
+    aggregation per check turns the groups into failure counts:
+
+    * not-null, range: rows tagged;
+    * accepted values: distinct failing values;
+    * unique: values with two or more rows;
+    * relationships: child rows in groups that no parent row joined.
+
+    No join and no per-check scan is needed, whatever the number of checks.
+    Tag expressions are generated as SQL text, one expression per table, so
+    building the plan stays cheap for hundreds of checks.
+    """
+    checks = list(checks)
+    spark = next(iter(tables.values())).sparkSession
+    tags: dict[str, list[str]] = defaultdict(list)
+    for i, chk in enumerate(checks):
+        for table, expr in _check_tags(i, chk):
+            tags[table].append(expr)
+
+    streams = []
+    for name, exprs in tags.items():
+        # explode, then filter: both stay in generated code (a lambda filter would not)
+        streams.append(tables[name].selectExpr(f"explode(array({', '.join(exprs)})) AS t")
+                       .where("t IS NOT NULL").selectExpr("t.*"))
+    tagged = streams[0]
+    for s_ in streams[1:]:
+        tagged = tagged.unionByName(s_)
+    groups = tagged.groupBy("i", "v").agg(F.sum("n").alias("n"), F.max("parent").alias("parent"))
+    per_check = groups.groupBy("i").agg(
+        F.sum("n").alias("rows"),
+        F.count_if(F.col("n") > 0).alias("values"),
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        F.sum(F.when(F.col("parent") == 0, F.col("n")).otherwise(F.lit(0))).alias("orphans"))
+    specs = spark.createDataFrame(
+        [(i, c.layer, c.table, c.column, c.check) for i, c in enumerate(checks)],
+        "i int, layer string, table_name string, column_name string, check_name string")
+    j = F.broadcast(specs).join(per_check, "i", "left")
+    kind = F.col("check_name")
+    failures = (F.when(kind.isin("not_null", "range"), F.col("rows"))
+                .when(kind == "accepted_values", F.col("values"))
+                .when(kind == "unique", F.col("repeated"))
+                .otherwise(F.col("orphans")))
+    failures = F.coalesce(failures, F.lit(0)).cast("bigint")
+    return j.select("layer", "table_name", "column_name", "check_name",
+                    failures.alias("failures"), (failures == 0).alias("passed"))
 
 
 # --- per-kind listings over many declarations ---------------------------------------
