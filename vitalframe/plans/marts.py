@@ -24,17 +24,22 @@ HIGH_OR_VERY_HIGH = ("High", "Very High")
 
 # Lifetime flags per reading kind: output name -> condition on the staged reading.
 PRESSURE_FLAGS = {
-    "has_hypertension_risk": F.col("bp_risk_level").isin(*HIGH_OR_CRITICAL),
-    "has_high_cardiovascular_risk": F.col("overall_cardiovascular_risk").isin(*HIGH_OR_CRITICAL),
+    "has_hypertension_risk": lambda: F.col("bp_risk_level").isin(*HIGH_OR_CRITICAL),
+    "has_high_cardiovascular_risk": lambda: F.col("overall_cardiovascular_risk").isin(*HIGH_OR_CRITICAL),
 }
 GLUCOSE_FLAGS = {
-    "has_diabetes_indicators": F.col("indicates_diabetes"),
-    "has_prediabetes_indicators": F.col("indicates_prediabetes"),
+    "has_diabetes_indicators": lambda: F.col("indicates_diabetes"),
+    "has_prediabetes_indicators": lambda: F.col("indicates_prediabetes"),
 }
 CHOLESTEROL_FLAGS = {
-    "has_high_cholesterol_risk": F.col("cardiovascular_risk_level").isin(*HIGH_OR_VERY_HIGH),
+    "has_high_cholesterol_risk": lambda: F.col("cardiovascular_risk_level").isin(*HIGH_OR_VERY_HIGH),
 }
 
+
+def _conditions(flags) -> dict[str, Column]:
+    return {name: make() for name, make in flags.items()}
+
+
 # Columns each "latest reading" carries, per kind.
 LATEST_COLUMNS = {
     "pressure": ["systolic_pressure", "diastolic_pressure", "heart_rate", "bp_category",
@@ -61,8 +66,8 @@ def checkup_metrics(checkups: DataFrame) -> DataFrame:
     )
 
 
-def _reading_flags(checkups: DataFrame, readings: DataFrame, flags: dict[str, Column]) -> DataFrame:
-    per_checkup = flags_per_key(readings, "checkup_id", flags)
+def _reading_flags(checkups: DataFrame, readings: DataFrame, flags) -> DataFrame:
+    per_checkup = flags_per_key(readings, "checkup_id", _conditions(flags))
     return flags_per_parent(per_checkup, checkups, "checkup_id", "customer_id", list(flags))
 
 
@@ -89,7 +94,8 @@ def patient_history(stg: Staging) -> DataFrame:
     names = [n for _, flags in flag_sets for n in flags]
     parts = []
     for readings, flags in flag_sets:
-        cols = [as_flag(flags[n]).alias(n) if n in flags else F.lit(None).cast("int").alias(n)
+        conds = _conditions(flags)
+        cols = [as_flag(conds[n]).alias(n) if n in conds else F.lit(None).cast("int").alias(n)
                 for n in names]
         parts.append(readings.select("checkup_id", *cols))
     union = parts[0]
