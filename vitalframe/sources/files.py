@@ -18,11 +18,17 @@ _JSON_OPTIONS = {"timestampNTZFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-
                  "encoding": "UTF-8"}
 _CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-    "nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+    "nullValue": "", "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd", "quoteAll": "false", "lineSep": "\n",
 }
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
+# On reading, an unquoted empty field must become NULL while a quoted empty
+# field ("") stays an empty string.  The parser hands unquoted empties over as
+# the nullValue setting and quoted ones as emptyValue, so reading uses a NUL
+# character as the null marker to keep the two apart (a field holding exactly
+# one NUL character would read back as NULL).
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "",
+                     "multiLine": "true", "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def write_export(df: DataFrame, path: str, file_format: str) -> None:
