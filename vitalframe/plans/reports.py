@@ -149,12 +149,23 @@ def metabolic_syndrome_by_age_group(stg: Staging) -> DataFrame:
         "share", F.col("indicated_patients").cast("double") / F.col("tested_patients").cast("double"))
 
 
-def approx_distinct_patients_per_month(stg: Staging, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct patients per month (relative standard deviation ``rsd``)."""
+# Size of the distinct-count sketches: 2^16 buckets, about 0.4% relative standard error.
+HLL_LG_K = 16
+
+
+def approx_distinct_patients_per_month(stg: Staging, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Distinct patients per month from mergeable HyperLogLog sketches.
+
+    The sketches count small sets exactly (coupon list mode) and keep about
+    ``1.04 / sqrt(2^lg_k)`` relative error for large ones; partial sketches are
+    merged after the shuffle, so no patient list is ever gathered in one place.
+    """
     v = stg.checkups.where(F.col("checkup_date").isNotNull())
     return v.groupBy(month_start(F.col("checkup_date")).alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("patients_estimate"),
-        F.count(F.lit(1)).alias("checkups"))
+        F.hll_sketch_agg("customer_id", lg_k).alias("sketch"),
+        F.count(F.lit(1)).alias("checkups")).select(
+        "month", F.hll_sketch_estimate("sketch").cast("double").alias("patients_estimate"),
+        "checkups")
 
 
 # Rank accuracy of the quantile sketches: rank error at most 1/ACCURACY of the count.

@@ -80,7 +80,7 @@ def metabolic_syndrome_by_age_group(spark: SparkSession, source_dir: str, as_of=
 
 
 def approx_distinct_patients_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct patients per month of checkup (about 1% standard error)."""
+    """Estimated distinct patients per month of checkup (sketch error about 0.4%)."""
     return reports.approx_distinct_patients_per_month(staging(spark, source_dir))
 
 

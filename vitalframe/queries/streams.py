@@ -39,7 +39,7 @@ def stream_classify_bp_readings(spark: SparkSession, source_dir: str,
     root = _folder(spark, "stream-classify", work_dir)
     stream = jobs.classified_pressure(arriving(spark, source_dir, "blood_pressure_readings"))
     jobs.append_to_files(stream, f"{root}/sink", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/sink")
+    return spark.read.schema(stream.schema).parquet(f"{root}/sink")
 
 
 def stream_critical_reading_alerts(spark: SparkSession, source_dir: str,
@@ -49,7 +49,7 @@ def stream_critical_reading_alerts(spark: SparkSession, source_dir: str,
     alerts = jobs.critical_alerts(arriving(spark, source_dir, "blood_pressure_readings"),
                                   arriving(spark, source_dir, "sodium_readings"))
     jobs.append_to_files(alerts, f"{root}/sink", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/sink")
+    return spark.read.schema(alerts.schema).parquet(f"{root}/sink")
 
 
 def stream_dedupe_readings(spark: SparkSession, source_dir: str,
