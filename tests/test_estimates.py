@@ -78,3 +78,40 @@ def test_model_learns_planted_signal(spark):
               "sodium_readings": raw(spark, "sodium_readings", [])}
     scores, metrics = analysis.diabetes_indicator_model(Staging(tables))
     assert metrics["test_auc"] > 0.95 and metrics["test_accuracy"] > 0.9
+
+
+def test_systolic_trend_matches_numpy(spark, sf001):
+    import numpy as np
+
+    stg = Staging(SourceTables(spark, sf001))
+    got = {r.customer_id: r for r in reports.systolic_trend_per_patient(stg).collect()}
+    rows = (stg.pressure.where("measurement_time IS NOT NULL")
+            .join(stg.checkups.where("customer_id IS NOT NULL").select("checkup_id", "customer_id"), "checkup_id")
+            .select("customer_id", "measurement_time", "systolic_pressure").collect())
+    import datetime as dt
+    per = {}
+    for r in rows:
+        x = (r.measurement_time - dt.datetime(2000, 1, 1)).total_seconds() / 86400 / 365.25
+        per.setdefault(r.customer_id, []).append((x, r.systolic_pressure))
+    expected = {}
+    for cid, pts in per.items():
+        xs = np.array([p[0] for p in pts]); ys = np.array([p[1] for p in pts], dtype=float)
+        if len(pts) >= 3 and np.ptp(xs) > 0:
+            expected[cid] = np.polyfit(xs, ys, 1)[0]
+    assert got.keys() == expected.keys()
+    for cid, slope in expected.items():
+        assert abs(got[cid].systolic_slope_per_year - slope) <= 1e-6 * max(1.0, abs(slope))
+
+
+def test_suspect_units(spark):
+    from tests.helpers import d, raw
+
+    df = raw(spark, "medical_checkups", [
+        {"checkup_id": 1, "height_cm": d(68), "weight_kg": d(70)},
+        {"checkup_id": 2, "height_cm": d(170), "weight_kg": d(180)},
+        {"checkup_id": 3, "height_cm": d(170), "weight_kg": d(70)},
+        {"checkup_id": 4, "height_cm": d(0), "weight_kg": d(70)},
+    ])
+    got = {r.checkup_id: (r.reason, r.bmi_corrected) for r in reports.suspect_unit_checkups(df).collect()}
+    assert got == {1: ("height_in_inches", round(70 / (1.7272 ** 2), 2)),
+                   2: ("weight_in_pounds", round(180 / 2.20462 / 1.7 ** 2, 2))}

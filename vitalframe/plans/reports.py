@@ -237,3 +237,65 @@ def late_arrival_report(raw) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- data-quality and trend reports of this library ---------------------------------
+
+# A stored height between these bounds (cm) is more plausibly a height in inches.
+INCH_HEIGHT_RANGE = (58, 77)
+CM_PER_INCH = 2.54
+LB_PER_KG = 2.20462
+
+
+def suspect_unit_checkups(checkups: DataFrame) -> DataFrame:
+    """Checkups whose measures look typed in the wrong unit.
+
+    A height of 58 to 77 "cm" is an adult height in inches; a weight whose BMI
+    is above 50 but falls to 15..45 once read as pounds is likely in pounds.
+    Returns each suspect checkup with its reason and the BMI as recorded and
+    after the unit correction.
+    """
+    h = F.col("height_cm").cast("double")
+    w = F.col("weight_kg").cast("double")
+    bmi = w / F.pow(h / 100.0, 2)
+    inches = (F.col("height_cm") >= INCH_HEIGHT_RANGE[0]) & (F.col("height_cm") <= INCH_HEIGHT_RANGE[1])
+    bmi_lb = (w / LB_PER_KG) / F.pow(h / 100.0, 2)
+    pounds = ~inches & (bmi > 50) & (bmi_lb >= 15) & (bmi_lb <= 45)
+    fixed_h = F.when(inches, h * CM_PER_INCH).otherwise(h)
+    fixed_w = F.when(pounds, w / LB_PER_KG).otherwise(w)
+    usable = (F.col("height_cm") > 0) & (F.col("weight_kg") > 0)
+    return checkups.where(usable & (inches | pounds)).select(
+        "checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg",
+        F.when(inches, F.lit("height_in_inches")).otherwise(F.lit("weight_in_pounds")).alias("reason"),
+        F.round(bmi, 2).alias("bmi_as_recorded"),
+        F.round(fixed_w / F.pow(fixed_h / 100.0, 2), 2).alias("bmi_corrected"))
+
+
+DAYS_PER_YEAR = 365.25
+
+
+def systolic_trend_per_patient(stg: Staging, min_readings: int = 3) -> DataFrame:
+    """Least-squares slope of systolic pressure (mmHg per year of measurement time).
+
+    Sums of x, y, xy and x^2 are accumulated per checkup, joined once to the
+    checkups and summed per patient, so the fit never gathers a patient's
+    readings in one place.  x is years since 2000-01-01 to keep the sums well
+    conditioned.  Patients with fewer than ``min_readings`` timed readings, or
+    with all readings at one instant, are left out.
+    """
+    r = stg.pressure.where(F.col("measurement_time").isNotNull())
+    epoch = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
+    x = F.timestamp_diff("MICROSECOND", epoch, F.col("measurement_time")) / F.lit(86_400e6 * DAYS_PER_YEAR)
+    y = F.col("systolic_pressure").cast("double")
+    per_checkup = r.select("checkup_id", x.alias("x"), y.alias("y")).groupBy("checkup_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
+    visits = stg.checkups.where(F.col("customer_id").isNotNull()).select("checkup_id", "customer_id")
+    per_patient = per_checkup.join(visits, "checkup_id").groupBy("customer_id").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxy", "sxx")])
+    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom
+    return per_patient.where((F.col("n") >= min_readings) & (denom > 1e-12)).select(
+        "customer_id", F.col("n").alias("readings"),
+        (F.col("sy") / F.col("n")).alias("mean_systolic"),
+        slope.alias("systolic_slope_per_year"))

@@ -103,3 +103,15 @@ def orphan_readings_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How late rows reach the source, per table."""
     return reports.late_arrival_report(SourceTables(spark, source_dir))
+
+
+def suspect_unit_checkups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checkups whose height looks typed in inches or weight in pounds."""
+    from ..sources.tables import read_table
+
+    return reports.suspect_unit_checkups(read_table(spark, source_dir, "medical_checkups"))
+
+
+def systolic_trend_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient, the yearly trend of systolic pressure from a least-squares fit."""
+    return reports.systolic_trend_per_patient(staging(spark, source_dir))
