@@ -96,7 +96,7 @@ def test_systolic_trend_matches_numpy(spark, sf001):
     expected = {}
     for cid, pts in per.items():
         xs = np.array([p[0] for p in pts]); ys = np.array([p[1] for p in pts], dtype=float)
-        if len(pts) >= 3 and np.ptp(xs) > 0:
+        if len(pts) >= 3 and np.ptp(xs) * 365.25 >= 30:
             expected[cid] = np.polyfit(xs, ys, 1)[0]
     assert got.keys() == expected.keys()
     for cid, slope in expected.items():

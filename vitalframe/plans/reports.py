@@ -274,14 +274,15 @@ def suspect_unit_checkups(checkups: DataFrame) -> DataFrame:
 DAYS_PER_YEAR = 365.25
 
 
-def systolic_trend_per_patient(stg: Staging, min_readings: int = 3) -> DataFrame:
+def systolic_trend_per_patient(stg: Staging, min_readings: int = 3, min_span_days: int = 30) -> DataFrame:
     """Least-squares slope of systolic pressure (mmHg per year of measurement time).
 
     Sums of x, y, xy and x^2 are accumulated per checkup, joined once to the
     checkups and summed per patient, so the fit never gathers a patient's
     readings in one place.  x is years since 2000-01-01 to keep the sums well
     conditioned.  Patients with fewer than ``min_readings`` timed readings, or
-    with all readings at one instant, are left out.
+    whose readings span less than ``min_span_days`` (a yearly rate from readings
+    minutes apart means nothing), are left out.
     """
     r = stg.pressure.where(F.col("measurement_time").isNotNull())
     epoch = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
@@ -289,13 +290,16 @@ def systolic_trend_per_patient(stg: Staging, min_readings: int = 3) -> DataFrame
     y = F.col("systolic_pressure").cast("double")
     per_checkup = r.select("checkup_id", x.alias("x"), y.alias("y")).groupBy("checkup_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
+        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.min("x").alias("x0"), F.max("x").alias("x1"))
     visits = stg.checkups.where(F.col("customer_id").isNotNull()).select("checkup_id", "customer_id")
     per_patient = per_checkup.join(visits, "checkup_id").groupBy("customer_id").agg(
-        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxy", "sxx")])
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxy", "sxx")],
+        F.min("x0").alias("x0"), F.max("x1").alias("x1"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom
-    return per_patient.where((F.col("n") >= min_readings) & (denom > 1e-12)).select(
+    span = (F.col("x1") - F.col("x0")) * F.lit(DAYS_PER_YEAR)
+    return per_patient.where((F.col("n") >= min_readings) & (span >= min_span_days)).select(
         "customer_id", F.col("n").alias("readings"),
         (F.col("sy") / F.col("n")).alias("mean_systolic"),
         slope.alias("systolic_slope_per_year"))
