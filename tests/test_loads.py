@@ -141,3 +141,24 @@ def test_batch_change_audit_text_forms(spark):
     assert got == [(1, "date_of_birth", "1990-01-02", "1990-01-03"),
                    (1, "first_name", "Ann", "Ann "),
                    (1, "updated_at", "2024-01-01 10:00:00.000001", "2025-01-01 10:00:00.000000")]
+
+
+def test_extract_options_default_to_whole_table(spark):
+    from pyspark.sql import functions as F
+    df = raw(spark, "customers", [cust(i, f"n{i}", f"2025-01-{i:02d} 00:00:00") for i in range(1, 8)]
+             + [cust(9, "null cursor")])
+    assert ingest.extract_with_options(df, CUSTOMERS).count() == 8
+    top = ingest.extract_with_options(df, CUSTOMERS, predicate="customer_id > 2", limit=3)
+    assert [(r.position, r.customer_id) for r in top.orderBy("position").collect()] == [(1, 3), (2, 4), (3, 5)]
+    newest = ingest.extract_with_options(df, CUSTOMERS, order=[F.col("updated_at").desc_nulls_last()], limit=2)
+    assert [r.customer_id for r in newest.orderBy("position").collect()] == [7, 6]
+
+
+def test_catalog_registration_follows_new_versions(spark, store):
+    from vitalframe.sources.store import register_in_catalog
+    seed(store, spark, [cust(1, "a")])
+    register_in_catalog(spark, store, "customers", "raw_customers_test")
+    assert spark.table("raw_customers_test").count() == 1
+    seed(store, spark, [cust(1, "a"), cust(2, "b")])
+    register_in_catalog(spark, store, "customers", "raw_customers_test")
+    assert spark.table("raw_customers_test").count() == 2

@@ -203,6 +203,27 @@ def apply_filter(df: DataFrame, predicate: str | Column | None) -> DataFrame:
     return df.where(F.expr(predicate) if isinstance(predicate, str) else predicate)
 
 
+def default_order(spec: TableSpec) -> list[Column]:
+    """Extraction order when none is given: the cursor ascending, then the key."""
+    return [F.col(spec.cursor).asc_nulls_last(), F.col(spec.primary_key).asc_nulls_last()]
+
+
+def extract_with_options(df: DataFrame, spec: TableSpec, predicate: str | Column | None = None,
+                         order: list[Column] | None = None, limit: int | None = None) -> DataFrame:
+    """One table's extract with an optional source predicate, ordering and row cap.
+
+    Options are off by default (the whole table is read).  With a limit the rows
+    are the first ``limit`` by ``order`` (default :func:`default_order`) and carry
+    their ``position``; without one, an explicit ``order`` sorts the extract.
+    """
+    out = apply_filter(df, predicate)
+    if limit is not None:
+        return top_k(out, order or default_order(spec), limit)
+    if order is not None:
+        return out.orderBy(*order)
+    return out
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows by ``order`` with a 1-based ``position``.
 

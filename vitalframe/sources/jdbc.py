@@ -46,3 +46,10 @@ def read_jdbc_table(spark: SparkSession, url: str, spec: TableSpec, ranges: int,
         preds = key_range_predicates(pk, int(bounds["lo"]), int(bounds["hi"]), ranges)
     df = spark.read.jdbc(url, table, predicates=preds, properties=props)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "append",
+                     properties: dict[str, str] | None = None, batch_size: int = 10_000) -> None:
+    """Load a DataFrame into a database table (each task writes its partition in batches)."""
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.mode(mode).jdbc(url, table, properties=props)
