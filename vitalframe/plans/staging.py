@@ -28,6 +28,25 @@ def run_stamp(run_ts: _dt.datetime | Column | None = None) -> Column:
     return F.lit(run_ts).cast("timestamp").alias("dbt_updated_at")
 
 
+_PROJECTIONS: dict[str, tuple[object, list[Column]]] = {}
+
+
+def _projection(name: str, build) -> list[Column]:
+    """The column list of a staging projection, built once per Spark context.
+
+    The lists only reference columns by name, so they can be reused for any
+    DataFrame of the table; building them costs thousands of JVM calls.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    cached = _PROJECTIONS.get(name)
+    if cached is None or cached[0] is not sc:
+        cached = (sc, build())
+        _PROJECTIONS[name] = cached
+    return list(cached[1])
+
+
 def stg_customers(customers: DataFrame, as_of=None, run_ts=None) -> DataFrame:
     c = customers
     age = age_years(c.date_of_birth, as_of_date(as_of))
@@ -46,80 +65,89 @@ def stg_customers(customers: DataFrame, as_of=None, run_ts=None) -> DataFrame:
     )
 
 
-def stg_medical_checkups(checkups: DataFrame, run_ts=None) -> DataFrame:
-    m = checkups
-    b = body.bmi_value(m.height_cm, m.weight_kg)
-    return m.where(STAGING_FILTERS["medical_checkups"](m)).select(
-        m.checkup_id,
-        m.customer_id,
-        m.checkup_date,
-        F.coalesce(m.checkup_type, F.lit("General")).alias("checkup_type"),
-        clean_text(m.notes).alias("notes"),
-        m.height_cm.cast("decimal(5,2)").alias("height_cm"),
-        m.weight_kg.cast("decimal(5,2)").alias("weight_kg"),
+def _checkup_columns() -> list[Column]:
+    m = F.col
+    b = body.bmi_value(m("height_cm"), m("weight_kg"))
+    return [
+        m("checkup_id"), m("customer_id"), m("checkup_date"),
+        F.coalesce(m("checkup_type"), F.lit("General")).alias("checkup_type"),
+        clean_text(m("notes")).alias("notes"),
+        m("height_cm").cast("decimal(5,2)").alias("height_cm"),
+        m("weight_kg").cast("decimal(5,2)").alias("weight_kg"),
         body.bmi_decimal(b).alias("bmi"),
         body.bmi_category(b).alias("bmi_category"),
         body.health_risk_level(b).alias("health_risk_level"),
-        m.created_at,
-        run_stamp(run_ts),
-    )
+        m("created_at"),
+    ]
 
 
-def stg_blood_pressure_readings(readings: DataFrame, run_ts=None) -> DataFrame:
-    r = readings
-    s, d, h = r.systolic_pressure, r.diastolic_pressure, r.heart_rate
-    return r.where(STAGING_FILTERS["blood_pressure_readings"](r)).select(
-        r.reading_id,
-        r.checkup_id,
+def stg_medical_checkups(checkups: DataFrame, run_ts=None) -> DataFrame:
+    cols = _projection("stg_medical_checkups", _checkup_columns)
+    return checkups.where(STAGING_FILTERS["medical_checkups"](checkups)).select(*cols, run_stamp(run_ts))
+
+
+def _pressure_columns() -> list[Column]:
+    c = F.col
+    s, d, h = c("systolic_pressure"), c("diastolic_pressure"), c("heart_rate")
+    return [
+        c("reading_id"), c("checkup_id"),
         s.cast("int").alias("systolic_pressure"),
         d.cast("int").alias("diastolic_pressure"),
         h.cast("int").alias("heart_rate"),
-        r.measurement_time,
-        clean_text(r.notes).alias("notes"),
+        c("measurement_time"),
+        clean_text(c("notes")).alias("notes"),
         pressure.bp_category(s, d).alias("bp_category"),
         pressure.bp_risk_level(s, d).alias("bp_risk_level"),
         pressure.heart_rate_category(h).alias("heart_rate_category"),
         pressure.overall_cardiovascular_risk(s, d, h).alias("overall_cardiovascular_risk"),
         pressure.pressure_quality_flag(s, d, h).alias("data_quality_flag"),
-        r.created_at,
-        run_stamp(run_ts),
-    )
+        c("created_at"),
+    ]
 
 
-def stg_blood_sugar_readings(readings: DataFrame, run_ts=None) -> DataFrame:
-    r = readings
-    g, t = r.glucose_level, r.measurement_type
-    return r.where(STAGING_FILTERS["blood_sugar_readings"](r)).select(
-        r.reading_id,
-        r.checkup_id,
+def stg_blood_pressure_readings(readings: DataFrame, run_ts=None) -> DataFrame:
+    cols = _projection("stg_blood_pressure_readings", _pressure_columns)
+    return readings.where(STAGING_FILTERS["blood_pressure_readings"](readings)).select(
+        *cols, run_stamp(run_ts))
+
+
+def _glucose_columns() -> list[Column]:
+    c = F.col
+    g, t = c("glucose_level"), c("measurement_type")
+    return [
+        c("reading_id"), c("checkup_id"),
         g.cast("decimal(6,2)").alias("glucose_level"),
         clean_lower(t).alias("measurement_type"),
-        r.measurement_time,
-        clean_text(r.notes).alias("notes"),
+        c("measurement_time"),
+        clean_text(c("notes")).alias("notes"),
         glucose.glucose_category(g, t).alias("glucose_category"),
         glucose.glucose_risk_level(g, t).alias("glucose_risk_level"),
         glucose.glucose_in_normal_range(g, t).alias("is_normal_range"),
         glucose.indicates_diabetes(g, t).alias("indicates_diabetes"),
         glucose.indicates_prediabetes(g, t).alias("indicates_prediabetes"),
         glucose.glucose_quality_flag(g, t).alias("data_quality_flag"),
-        r.created_at,
-        run_stamp(run_ts),
-    )
+        c("created_at"),
+    ]
 
 
-def stg_cholesterol_readings(readings: DataFrame, run_ts=None) -> DataFrame:
-    r = readings
-    tc, ldl, hdl, tg = r.total_cholesterol, r.ldl_cholesterol, r.hdl_cholesterol, r.triglycerides
-    return r.where(STAGING_FILTERS["cholesterol_readings"](r)).select(
-        r.reading_id,
-        r.checkup_id,
+def stg_blood_sugar_readings(readings: DataFrame, run_ts=None) -> DataFrame:
+    cols = _projection("stg_blood_sugar_readings", _glucose_columns)
+    return readings.where(STAGING_FILTERS["blood_sugar_readings"](readings)).select(
+        *cols, run_stamp(run_ts))
+
+
+def _lipid_columns() -> list[Column]:
+    c = F.col
+    tc, ldl, hdl, tg = (c("total_cholesterol"), c("ldl_cholesterol"), c("hdl_cholesterol"),
+                        c("triglycerides"))
+    return [
+        c("reading_id"), c("checkup_id"),
         tc.cast("decimal(6,2)").alias("total_cholesterol"),
         ldl.cast("decimal(6,2)").alias("ldl_cholesterol"),
         hdl.cast("decimal(6,2)").alias("hdl_cholesterol"),
         tg.cast("decimal(6,2)").alias("triglycerides"),
-        r.fasting_hours,
-        r.measurement_time,
-        clean_text(r.notes).alias("notes"),
+        c("fasting_hours"), c("measurement_time"),
+        clean_text(c("notes")).alias("notes"),
         lipids.total_cholesterol_category(tc).alias("total_cholesterol_category"),
         lipids.ldl_cholesterol_category(ldl).alias("ldl_cholesterol_category"),
         lipids.hdl_cholesterol_category(hdl).alias("hdl_cholesterol_category"),
@@ -131,22 +159,26 @@ def stg_cholesterol_readings(readings: DataFrame, run_ts=None) -> DataFrame:
         lipids.ratio_risk_category(tc, hdl).alias("ratio_risk_category"),
         lipids.treatment_recommendation(ldl, hdl, tg).alias("treatment_recommendation"),
         lipids.lipid_quality_flag(tc, ldl, hdl, tg).alias("data_quality_flag"),
-        lipids.fasting_status(r.fasting_hours).alias("fasting_status"),
-        r.created_at,
-        run_stamp(run_ts),
-    )
+        lipids.fasting_status(c("fasting_hours")).alias("fasting_status"),
+        c("created_at"),
+    ]
 
 
-def stg_sodium_readings(readings: DataFrame, run_ts=None) -> DataFrame:
-    r = readings
-    n, t = r.sodium_level, r.test_type
-    return r.where(STAGING_FILTERS["sodium_readings"](r)).select(
-        r.reading_id,
-        r.checkup_id,
+def stg_cholesterol_readings(readings: DataFrame, run_ts=None) -> DataFrame:
+    cols = _projection("stg_cholesterol_readings", _lipid_columns)
+    return readings.where(STAGING_FILTERS["cholesterol_readings"](readings)).select(
+        *cols, run_stamp(run_ts))
+
+
+def _sodium_columns() -> list[Column]:
+    c = F.col
+    n, t = c("sodium_level"), c("test_type")
+    return [
+        c("reading_id"), c("checkup_id"),
         n.cast("decimal(6,2)").alias("sodium_level"),
         F.coalesce(clean_text(t), F.lit("Standard")).alias("test_type"),
-        r.measurement_time,
-        clean_text(r.notes).alias("notes"),
+        c("measurement_time"),
+        clean_text(c("notes")).alias("notes"),
         sodium.sodium_category(n).alias("sodium_category"),
         sodium.severity_category(n).alias("severity_category"),
         sodium.clinical_risk_level(n).alias("clinical_risk_level"),
@@ -158,9 +190,14 @@ def stg_sodium_readings(readings: DataFrame, run_ts=None) -> DataFrame:
         sodium.sodium_quality_flag(n, t).alias("data_quality_flag"),
         sodium.distance_from_optimal(n).alias("distance_from_optimal"),
         sodium.normal_range_percentile(n).alias("normal_range_percentile"),
-        r.created_at,
-        run_stamp(run_ts),
-    )
+        c("created_at"),
+    ]
+
+
+def stg_sodium_readings(readings: DataFrame, run_ts=None) -> DataFrame:
+    cols = _projection("stg_sodium_readings", _sodium_columns)
+    return readings.where(STAGING_FILTERS["sodium_readings"](readings)).select(
+        *cols, run_stamp(run_ts))
 
 
 # Row filters of the staging datasets, as predicates on the raw table.

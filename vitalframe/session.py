@@ -17,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Skip recording the Python call site of every DataFrame call: it costs several
+    # JVM round trips per expression while plans are built, and only enriches errors.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
