@@ -197,17 +197,28 @@ def approx_glucose_percentiles_by_type(stg: Staging) -> DataFrame:
 
 
 def orphan_readings_report(raw, stg: Staging) -> DataFrame:
-    """Readings that cannot reach a patient: checkup missing, or filtered out of staging."""
+    """Readings that cannot reach a patient: checkup missing, or filtered out of staging.
+
+    The anti join runs on distinct checkup ids (a checkup-sized set), not on
+    readings; readings then meet only the orphan ids, which are few and are
+    broadcast by adaptive execution when small, so the readings are never
+    shuffled by their (possibly very skewed) checkup id.
+    """
     staged = stg.checkups.select("checkup_id")
     present = raw["medical_checkups"].select("checkup_id").distinct().withColumn("_present", F.lit(True))
     parts = []
     for name in READING_TABLES:
         r = raw[name].select("reading_id", "checkup_id")
-        orphans = r.join(staged, "checkup_id", "left_anti").join(present, "checkup_id", "left")
-        parts.append(orphans.select(
-            F.lit(name).alias("table_name"),
-            F.when(F.col("_present"), F.lit("checkup_filtered")).otherwise(F.lit("missing_checkup"))
-            .alias("reason"), "reading_id"))
+        ids = r.select("checkup_id").distinct()
+        orphan_ids = (ids.join(staged, "checkup_id", "left_anti")
+                      .join(present, "checkup_id", "left")
+                      .select("checkup_id", F.when(F.col("_present"), F.lit("checkup_filtered"))
+                              .otherwise(F.lit("missing_checkup")).alias("reason")))
+        nulls = r.where(F.col("checkup_id").isNull()).select(
+            "reading_id", F.lit("missing_checkup").alias("reason"))
+        matched = r.join(orphan_ids, "checkup_id", "inner").select("reading_id", "reason")
+        parts.append(matched.unionByName(nulls).select(F.lit(name).alias("table_name"), "reason",
+                                                       "reading_id"))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
