@@ -1,0 +1,4 @@
+-- All 199 declared checks of the raw, staging and mart layers.
+SELECT * FROM raw_layer_checks
+UNION ALL SELECT * FROM staging_layer_checks
+UNION ALL SELECT * FROM mart_layer_checks

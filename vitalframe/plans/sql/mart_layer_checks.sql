@@ -1,0 +1,118 @@
+-- The 68 mart checks with failure counts and verdicts.
+WITH nn AS (
+  SELECT 'dim_customers' AS table_name, column_name, failures FROM (
+    SELECT count(*) FILTER (WHERE customer_id IS NULL) AS customer_id, count(*) FILTER (WHERE first_name IS NULL) AS first_name,
+      count(*) FILTER (WHERE last_name IS NULL) AS last_name, count(*) FILTER (WHERE email IS NULL) AS email,
+      count(*) FILTER (WHERE date_of_birth IS NULL) AS date_of_birth, count(*) FILTER (WHERE gender IS NULL) AS gender,
+      count(*) FILTER (WHERE age_years IS NULL) AS age_years, count(*) FILTER (WHERE age_group IS NULL) AS age_group,
+      count(*) FILTER (WHERE total_checkups IS NULL) AS total_checkups,
+      count(*) FILTER (WHERE engagement_status IS NULL) AS engagement_status,
+      count(*) FILTER (WHERE has_high_health_risk IS NULL) AS has_high_health_risk,
+      count(*) FILTER (WHERE has_hypertension_risk IS NULL) AS has_hypertension_risk,
+      count(*) FILTER (WHERE has_high_cardiovascular_risk IS NULL) AS has_high_cardiovascular_risk,
+      count(*) FILTER (WHERE has_diabetes_indicators IS NULL) AS has_diabetes_indicators,
+      count(*) FILTER (WHERE has_prediabetes_indicators IS NULL) AS has_prediabetes_indicators,
+      count(*) FILTER (WHERE has_high_cholesterol_risk IS NULL) AS has_high_cholesterol_risk,
+      count(*) FILTER (WHERE total_risk_flags IS NULL) AS total_risk_flags,
+      count(*) FILTER (WHERE overall_risk_category IS NULL) AS overall_risk_category,
+      count(*) FILTER (WHERE customer_created_at IS NULL) AS customer_created_at
+    FROM dim_customers) UNPIVOT (failures FOR column_name IN (customer_id, first_name, last_name, email, date_of_birth,
+      gender, age_years, age_group, total_checkups, engagement_status, has_high_health_risk, has_hypertension_risk,
+      has_high_cardiovascular_risk, has_diabetes_indicators, has_prediabetes_indicators, has_high_cholesterol_risk,
+      total_risk_flags, overall_risk_category, customer_created_at))
+  UNION ALL
+  SELECT 'clinical_risk_profile', column_name, failures FROM (
+    SELECT count(*) FILTER (WHERE customer_id IS NULL) AS customer_id, count(*) FILTER (WHERE age_years IS NULL) AS age_years,
+      count(*) FILTER (WHERE gender IS NULL) AS gender,
+      count(*) FILTER (WHERE indicates_diabetes IS NULL) AS indicates_diabetes,
+      count(*) FILTER (WHERE indicates_prediabetes IS NULL) AS indicates_prediabetes,
+      count(*) FILTER (WHERE composite_risk_score IS NULL) AS composite_risk_score,
+      count(*) FILTER (WHERE overall_risk_category IS NULL) AS overall_risk_category,
+      count(*) FILTER (WHERE primary_clinical_recommendation IS NULL) AS primary_clinical_recommendation,
+      count(*) FILTER (WHERE care_priority IS NULL) AS care_priority
+    FROM clinical_risk_profile) UNPIVOT (failures FOR column_name IN (customer_id, age_years, gender,
+      indicates_diabetes, indicates_prediabetes, composite_risk_score, overall_risk_category,
+      primary_clinical_recommendation, care_priority))
+), uq AS (
+  SELECT 'dim_customers' AS table_name, 'customer_id' AS column_name,
+    (SELECT count(*) FROM (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'dim_customers', 'email',
+    (SELECT count(*) FROM (SELECT email FROM dim_customers WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'clinical_risk_profile', 'customer_id',
+    (SELECT count(*) FROM (SELECT customer_id FROM clinical_risk_profile WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+), rel AS (
+  SELECT 'clinical_risk_profile' AS table_name, 'customer_id' AS column_name,
+    (SELECT count(*) FROM clinical_risk_profile WHERE customer_id IS NOT NULL
+       AND customer_id NOT IN (SELECT customer_id FROM dim_customers WHERE customer_id IS NOT NULL)) AS failures
+), acc AS (
+  SELECT 'dim_customers' AS table_name, 'age_group' AS column_name, (SELECT count(DISTINCT age_group) FROM dim_customers
+    WHERE age_group NOT IN ('Minor', 'Young Adult', 'Middle Age', 'Pre-Senior', 'Senior', 'Unknown')) AS failures
+  UNION ALL SELECT 'dim_customers', 'engagement_status', (SELECT count(DISTINCT engagement_status) FROM dim_customers
+    WHERE engagement_status NOT IN ('Never', 'Recent', 'Moderate', 'Overdue', 'Inactive'))
+  UNION ALL SELECT 'dim_customers', 'avg_bmi_category', (SELECT count(DISTINCT avg_bmi_category) FROM dim_customers
+    WHERE avg_bmi_category NOT IN ('Underweight', 'Normal weight', 'Overweight', 'Obese', 'Unknown'))
+  UNION ALL SELECT 'dim_customers', 'has_high_health_risk', (SELECT count(DISTINCT has_high_health_risk) FROM dim_customers WHERE has_high_health_risk NOT IN (0, 1))
+  UNION ALL SELECT 'dim_customers', 'has_hypertension_risk', (SELECT count(DISTINCT has_hypertension_risk) FROM dim_customers WHERE has_hypertension_risk NOT IN (0, 1))
+  UNION ALL SELECT 'dim_customers', 'has_high_cardiovascular_risk', (SELECT count(DISTINCT has_high_cardiovascular_risk) FROM dim_customers WHERE has_high_cardiovascular_risk NOT IN (0, 1))
+  UNION ALL SELECT 'dim_customers', 'has_diabetes_indicators', (SELECT count(DISTINCT has_diabetes_indicators) FROM dim_customers WHERE has_diabetes_indicators NOT IN (0, 1))
+  UNION ALL SELECT 'dim_customers', 'has_prediabetes_indicators', (SELECT count(DISTINCT has_prediabetes_indicators) FROM dim_customers WHERE has_prediabetes_indicators NOT IN (0, 1))
+  UNION ALL SELECT 'dim_customers', 'has_high_cholesterol_risk', (SELECT count(DISTINCT has_high_cholesterol_risk) FROM dim_customers WHERE has_high_cholesterol_risk NOT IN (0, 1))
+  UNION ALL SELECT 'dim_customers', 'overall_risk_category', (SELECT count(DISTINCT overall_risk_category) FROM dim_customers
+    WHERE overall_risk_category NOT IN ('Low Risk', 'Moderate Risk', 'High Risk'))
+  UNION ALL SELECT 'clinical_risk_profile', 'bmi_category', (SELECT count(DISTINCT bmi_category) FROM clinical_risk_profile
+    WHERE bmi_category NOT IN ('Underweight', 'Normal weight', 'Overweight', 'Obesity Class I', 'Obesity Class II', 'Obesity Class III', 'Unknown'))
+  UNION ALL SELECT 'clinical_risk_profile', 'bp_category', (SELECT count(DISTINCT bp_category) FROM clinical_risk_profile
+    WHERE bp_category NOT IN ('Normal', 'Elevated', 'High Blood Pressure Stage 1', 'High Blood Pressure Stage 2', 'Hypertensive Crisis', 'Unknown'))
+  UNION ALL SELECT 'clinical_risk_profile', 'glucose_measurement_type', (SELECT count(DISTINCT glucose_measurement_type)
+    FROM clinical_risk_profile WHERE glucose_measurement_type NOT IN ('fasting', 'random', 'post_meal', 'oral_glucose_tolerance'))
+  UNION ALL SELECT 'clinical_risk_profile', 'glucose_category', (SELECT count(DISTINCT glucose_category) FROM clinical_risk_profile
+    WHERE glucose_category NOT IN ('Hypoglycemia', 'Normal', 'Prediabetes', 'Diabetes', 'Elevated', 'High', 'Unknown'))
+  UNION ALL SELECT 'clinical_risk_profile', 'sodium_category', (SELECT count(DISTINCT sodium_category) FROM clinical_risk_profile
+    WHERE sodium_category NOT IN ('Hyponatremia', 'Normal', 'Hypernatremia', 'Unknown'))
+  UNION ALL SELECT 'clinical_risk_profile', 'treatment_recommendation', (SELECT count(DISTINCT treatment_recommendation)
+    FROM clinical_risk_profile WHERE treatment_recommendation NOT IN ('Statin Recommended', 'Consider Statin + Lifestyle',
+      'Lifestyle Changes', 'Continue Current Approach', 'Monitor'))
+  UNION ALL SELECT 'clinical_risk_profile', 'overall_risk_category', (SELECT count(DISTINCT overall_risk_category)
+    FROM clinical_risk_profile WHERE overall_risk_category NOT IN ('Low Risk', 'Moderate Risk', 'High Risk', 'Critical Risk'))
+  UNION ALL SELECT 'clinical_risk_profile', 'primary_clinical_recommendation', (SELECT count(DISTINCT primary_clinical_recommendation)
+    FROM clinical_risk_profile WHERE primary_clinical_recommendation NOT IN ('Diabetes Management Required',
+      'Prediabetes Monitoring Required', 'Hypertension Management Required', 'Cholesterol Management Required',
+      'Electrolyte Management Required', 'Weight Management Recommended', 'Continue Routine Monitoring'))
+  UNION ALL SELECT 'clinical_risk_profile', 'care_priority', (SELECT count(DISTINCT care_priority) FROM clinical_risk_profile
+    WHERE care_priority NOT IN ('Immediate Care', 'Priority Care', 'Standard Care', 'Routine Care'))
+), rng AS (
+  SELECT 'dim_customers' AS table_name, column_name, failures FROM (
+    SELECT count(*) FILTER (WHERE age_years < 0 OR age_years > 150) AS age_years,
+      count(*) FILTER (WHERE total_checkups < 0 OR total_checkups > 1000) AS total_checkups,
+      count(*) FILTER (WHERE avg_bmi < 0 OR avg_bmi > 80) AS avg_bmi,
+      count(*) FILTER (WHERE total_risk_flags < 0 OR total_risk_flags > 6) AS total_risk_flags,
+      count(*) FILTER (WHERE days_as_patient < 0 OR days_as_patient > 36500) AS days_as_patient
+    FROM dim_customers) UNPIVOT (failures FOR column_name IN (age_years, total_checkups, avg_bmi, total_risk_flags,
+      days_as_patient))
+  UNION ALL
+  SELECT 'clinical_risk_profile', column_name, failures FROM (
+    SELECT count(*) FILTER (WHERE bmi < 10 OR bmi > 80) AS bmi,
+      count(*) FILTER (WHERE systolic_pressure < 60 OR systolic_pressure > 300) AS systolic_pressure,
+      count(*) FILTER (WHERE diastolic_pressure < 30 OR diastolic_pressure > 200) AS diastolic_pressure,
+      count(*) FILTER (WHERE heart_rate < 30 OR heart_rate > 220) AS heart_rate,
+      count(*) FILTER (WHERE glucose_level < 20 OR glucose_level > 600) AS glucose_level,
+      count(*) FILTER (WHERE total_cholesterol < 50 OR total_cholesterol > 600) AS total_cholesterol,
+      count(*) FILTER (WHERE ldl_cholesterol < 10 OR ldl_cholesterol > 400) AS ldl_cholesterol,
+      count(*) FILTER (WHERE hdl_cholesterol < 10 OR hdl_cholesterol > 150) AS hdl_cholesterol,
+      count(*) FILTER (WHERE triglycerides < 30 OR triglycerides > 2000) AS triglycerides,
+      count(*) FILTER (WHERE total_hdl_ratio < 1 OR total_hdl_ratio > 15) AS total_hdl_ratio,
+      count(*) FILTER (WHERE sodium_level < 100 OR sodium_level > 200) AS sodium_level,
+      count(*) FILTER (WHERE composite_risk_score < 0 OR composite_risk_score > 3) AS composite_risk_score
+    FROM clinical_risk_profile) UNPIVOT (failures FOR column_name IN (bmi, systolic_pressure, diastolic_pressure,
+      heart_rate, glucose_level, total_cholesterol, ldl_cholesterol, hdl_cholesterol, triglycerides, total_hdl_ratio,
+      sodium_level, composite_risk_score))
+), allc AS (
+  SELECT table_name, column_name, 'not_null' AS check_name, failures FROM nn
+  UNION ALL SELECT table_name, column_name, 'unique', failures FROM uq
+  UNION ALL SELECT table_name, column_name, 'relationships', failures FROM rel
+  UNION ALL SELECT table_name, column_name, 'accepted_values', failures FROM acc
+  UNION ALL SELECT table_name, column_name, 'range', failures FROM rng
+)
+SELECT 'mart' AS layer, table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures,
+  failures = 0 AS passed
+FROM allc
