@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-import pytest
-
 from tests.helpers import d, raw
 from vitalframe.plans import quality
 from vitalframe.plans.check_catalog import ALL_CHECKS, MART_CHECKS, RAW_CHECKS, STAGING_CHECKS, Check

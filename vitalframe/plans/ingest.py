@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.latest import latest_per_key
@@ -251,8 +251,6 @@ def export_tables(tables: Mapping[str, DataFrame], output_dir: str, file_format:
     Earlier load folders are left in place.  Row counts are observed while
     writing, so each table is read once.
     """
-    from pyspark.sql import Observation
-
     load_id = load_id or new_load_id()
     out = []
     for name, df in tables.items():

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..plans import ingest
 from ..plans.audit import batch_change_audit as _batch_change_audit
 from ..plans.staging import STAGING_BUILDERS, Staging
-from ..schemas import CUSTOMERS, MEDICAL_CHECKUPS, READING_TABLES, SOURCE_TABLES, spec_for
+from ..schemas import CUSTOMERS, MEDICAL_CHECKUPS, READING_TABLES, SOURCE_TABLES
 from ..session import scratch_dir
 from ..sources.store import TableStore, new_load_id
 from ..sources.tables import SourceTables, read_table

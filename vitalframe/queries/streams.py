@@ -9,17 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..plans.ingest import full_refresh_table
 from ..plans.staging import stg_medical_checkups
-from ..schemas import (BLOOD_PRESSURE_READINGS, BLOOD_SUGAR_READINGS, CHOLESTEROL_READINGS,
-                       CUSTOMERS, READING_TABLES, SODIUM_READINGS, spec_for)
+from ..schemas import BLOOD_SUGAR_READINGS, CUSTOMERS, READING_TABLES, spec_for
 from ..session import scratch_dir
 from ..sources.store import TableStore, new_load_id
 from ..sources.tables import read_table
 from ..streaming import jobs
-from ..plans.ingest import full_refresh_table
-
-_SPECS = {s.name: s for s in (BLOOD_PRESSURE_READINGS, BLOOD_SUGAR_READINGS, CHOLESTEROL_READINGS,
-                              SODIUM_READINGS)}
 
 
 def arriving(spark: SparkSession, source_dir: str, name: str,
