@@ -72,3 +72,33 @@ def test_duplicate_groups_on_table(spark, sf001):
     for r in out:
         sizes[r.group_id] = sizes.get(r.group_id, 0) + 1
     assert all(sizes[r.group_id] == r.group_size for r in out)
+
+
+SPACES = " \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u202f\u205f\u3000"
+
+
+def _norm(s):
+    return None if s is None else s.strip(SPACES).replace("İ", "i").lower()
+
+
+def brute_force_groups(rows):
+    pairs = []
+    for r in rows:
+        e = _norm(r.email)
+        if e:
+            pairs.append((r.customer_id, "e:" + e))
+        f, l = _norm(r.first_name), _norm(r.last_name)
+        if f is not None and l is not None and r.date_of_birth is not None:
+            pairs.append((r.customer_id, ("n", f, l, r.date_of_birth)))
+    comp = union_find(pairs)
+    sizes = {}
+    for n, c in comp.items():
+        sizes[c] = sizes.get(c, 0) + 1
+    return sorted((n, c, sizes[c]) for n, c in comp.items() if sizes[c] >= 2)
+
+
+def test_duplicate_groups_match_brute_force(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        customers = read_table(spark, folder, "customers")
+        got = sorted(tuple(r) for r in duplicate_patient_groups(customers).collect())
+        assert got == brute_force_groups(customers.collect())
