@@ -9,6 +9,25 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "Unknown"
 
+_COLUMN_CACHE: dict[str, tuple[object, list[Column]]] = {}
+
+
+def cached_columns(name: str, build) -> list[Column]:
+    """A list of Columns built once per Spark context and reused.
+
+    Only for lists that reference input columns by name, so that they fit any
+    DataFrame of the same shape; building a rule-heavy projection costs
+    thousands of JVM calls, reusing it costs none.
+    """
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    cached = _COLUMN_CACHE.get(name)
+    if cached is None or cached[0] is not sc:
+        cached = (sc, build())
+        _COLUMN_CACHE[name] = cached
+    return list(cached[1])
+
 # Characters removed from both ends of text: the space, the no-break space and the
 # other Unicode space separators (U+1680, U+2000..U+200A, U+202F, U+205F, U+3000).
 # Tabs are kept.

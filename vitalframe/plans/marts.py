@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import scoring
 from ..functions.body import average_bmi_category
-from ..functions.common import as_of_date, mean_of_two_place_decimals, round2_double
+from ..functions.common import as_of_date, cached_columns, mean_of_two_place_decimals, round2_double
 from ..operators.latest import latest_per_key
 from ..operators.rollup import as_flag, flags_per_key, flags_per_parent
 from .staging import Staging, run_stamp
@@ -239,11 +239,7 @@ def latest_bp_category(stg: Staging) -> DataFrame:
     return stg.customers.select("customer_id", "age_group").join(latest, "customer_id", "left")
 
 
-def clinical_risk_profile(stg: Staging, run_ts=None) -> DataFrame:
-    """One row per staged patient: latest readings, component scores and the composite."""
-    latest = latest_readings_per_patient(stg)
-    c = stg.customers.select("customer_id", "age_years", "gender")
-    j = c.join(latest, "customer_id", "left")
+def _profile_columns() -> list[Column]:
     chk, bp, gl, ch, na = (F.col("checkup"), F.col("pressure")["r"], F.col("glucose")["r"],
                            F.col("cholesterol")["r"], F.col("sodium")["r"])
     scores = {
@@ -254,8 +250,8 @@ def clinical_risk_profile(stg: Staging, run_ts=None) -> DataFrame:
         "sodium_risk_score": scoring.sodium_risk_score(na["clinical_risk_level"]),
     }
     composite = scoring.composite_risk_score(*scores.values())
-    return j.select(
-        "customer_id", "age_years", "gender",
+    return [
+        F.col("customer_id"), F.col("age_years"), F.col("gender"),
         chk["checkup_date"].alias("latest_checkup_date"),
         chk["bmi"].alias("bmi"),
         chk["bmi_category"].alias("bmi_category"),
@@ -289,8 +285,15 @@ def clinical_risk_profile(stg: Staging, run_ts=None) -> DataFrame:
             ch["cardiovascular_risk_level"], na["clinical_risk_level"],
             chk["health_risk_level"]).alias("primary_clinical_recommendation"),
         scoring.care_priority(composite).alias("care_priority"),
-        run_stamp(run_ts),
-    )
+    ]
+
+
+def clinical_risk_profile(stg: Staging, run_ts=None) -> DataFrame:
+    """One row per staged patient: latest readings, component scores and the composite."""
+    latest = latest_readings_per_patient(stg)
+    c = stg.customers.select("customer_id", "age_years", "gender")
+    j = c.join(latest, "customer_id", "left")
+    return j.select(*cached_columns("clinical_risk_profile", _profile_columns), run_stamp(run_ts))
 
 
 # --- history views ------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import body, glucose, lipids, pressure, sodium
-from ..functions.common import as_of_date, clean_lower, clean_text
+from ..functions.common import as_of_date, cached_columns, clean_lower, clean_text
 from ..functions.demographics import age_group, age_years
 
 
@@ -28,23 +28,8 @@ def run_stamp(run_ts: _dt.datetime | Column | None = None) -> Column:
     return F.lit(run_ts).cast("timestamp").alias("dbt_updated_at")
 
 
-_PROJECTIONS: dict[str, tuple[object, list[Column]]] = {}
-
-
 def _projection(name: str, build) -> list[Column]:
-    """The column list of a staging projection, built once per Spark context.
-
-    The lists only reference columns by name, so they can be reused for any
-    DataFrame of the table; building them costs thousands of JVM calls.
-    """
-    from pyspark import SparkContext
-
-    sc = SparkContext._active_spark_context
-    cached = _PROJECTIONS.get(name)
-    if cached is None or cached[0] is not sc:
-        cached = (sc, build())
-        _PROJECTIONS[name] = cached
-    return list(cached[1])
+    return cached_columns(name, build)
 
 
 def stg_customers(customers: DataFrame, as_of=None, run_ts=None) -> DataFrame:
