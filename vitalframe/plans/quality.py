@@ -75,12 +75,22 @@ def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _tag_sql(i: int, value: str | None, rows: int = 1, parent: int = 0) -> str:
-    v = "CAST(NULL AS STRING)" if value is None else f"CAST({value} AS STRING)"
-    return f"named_struct('i', {i}, 'v', {v}, 'n', CAST({rows} AS BIGINT), 'parent', {parent})"
+def _tag_sql(i: int, value: str | None, integral: bool = False, rows: int = 1, parent: int = 0) -> str:
+    """One tag: check index, the value (integers kept as integers), rows, parent mark."""
+    vl = f"CAST({value} AS BIGINT)" if value is not None and integral else "CAST(NULL AS BIGINT)"
+    vs = f"CAST({value} AS STRING)" if value is not None and not integral else "CAST(NULL AS STRING)"
+    return (f"named_struct('i', {i}, 'vl', {vl}, 'vs', {vs}, 'n', CAST({rows} AS BIGINT), "
+            f"'parent', {parent})")
 
 
-def _check_tags(i: int, chk: Check) -> list[tuple[str, str]]:
+_INTEGRAL = ("ByteType", "ShortType", "IntegerType", "LongType")
+
+
+def _is_integral(df: DataFrame, column: str) -> bool:
+    return type(df.schema[column].dataType).__name__ in _INTEGRAL
+
+
+def _check_tags(i: int, chk: Check, tables: Mapping[str, DataFrame]) -> list[tuple[str, str]]:
     """(table, SQL expression) pairs: the tag a row emits for one check, or NULL."""
     c = _ident(chk.column)
     if chk.check == "not_null":
@@ -88,17 +98,19 @@ def _check_tags(i: int, chk: Check) -> list[tuple[str, str]]:
     if chk.check == "range":
         cond = f"{c} < {_sql_literal(chk.low)} OR {c} > {_sql_literal(chk.high)}"
         return [(chk.table, f"CASE WHEN {cond} THEN {_tag_sql(i, None)} END")]
+    integral = _is_integral(tables[chk.table], chk.column)
     if chk.check == "accepted_values":
         values = ", ".join(_sql_literal(v) for v in chk.values)
         return [(chk.table, f"CASE WHEN {c} IS NOT NULL AND NOT ({c} IN ({values})) "
-                            f"THEN {_tag_sql(i, c)} END")]
+                            f"THEN {_tag_sql(i, c, integral)} END")]
     if chk.check == "unique":
-        return [(chk.table, f"CASE WHEN {c} IS NOT NULL THEN {_tag_sql(i, c)} END")]
+        return [(chk.table, f"CASE WHEN {c} IS NOT NULL THEN {_tag_sql(i, c, integral)} END")]
     if chk.check == "relationships":
         ptable, pcol = chk.parent
         pc = _ident(pcol)
-        return [(chk.table, f"CASE WHEN {c} IS NOT NULL THEN {_tag_sql(i, c)} END"),
-                (ptable, f"CASE WHEN {pc} IS NOT NULL THEN {_tag_sql(i, pc, 0, 1)} END")]
+        both = integral and _is_integral(tables[ptable], pcol)
+        return [(chk.table, f"CASE WHEN {c} IS NOT NULL THEN {_tag_sql(i, c, both)} END"),
+                (ptable, f"CASE WHEN {pc} IS NOT NULL THEN {_tag_sql(i, pc, both, 0, 1)} END")]
     raise ValueError(f"unknown check {chk.check!r}")
 
 
@@ -127,7 +139,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     spark = next(iter(tables.values())).sparkSession
     tags: dict[str, list[str]] = defaultdict(list)
     for i, chk in enumerate(checks):
-        for table, expr in _check_tags(i, chk):
+        for table, expr in _check_tags(i, chk, tables):
             tags[table].append(expr)
 
     streams = []
@@ -138,7 +150,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     tagged = streams[0]
     for s_ in streams[1:]:
         tagged = tagged.unionByName(s_)
-    groups = tagged.groupBy("i", "v").agg(F.sum("n").alias("n"), F.max("parent").alias("parent"))
+    groups = tagged.groupBy("i", "vl", "vs").agg(F.sum("n").alias("n"), F.max("parent").alias("parent"))
     per_check = groups.groupBy("i").agg(
         F.sum("n").alias("rows"),
         F.count_if(F.col("n") > 0).alias("values"),
