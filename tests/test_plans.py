@@ -43,3 +43,30 @@ def test_key_ranges_cover_each_key_once(spark, low, high, n):
     hits = [sorted((r.id for r in df.where(p).collect()), key=lambda v: (v is None, v)) for p in preds]
     flat = [k for h in hits for k in h]
     assert sorted(flat, key=lambda v: (v is None, v)) == sorted(keys, key=lambda v: (v is None, v))
+
+
+def test_raw_check_report_needs_no_join_of_tables(spark, sf001):
+    from vitalframe.plans import quality
+    from vitalframe.plans.check_catalog import RAW_CHECKS
+    from vitalframe.queries.checks import layer_tables
+
+    p = plan(quality.run_checks(layer_tables(spark, sf001, layers=("raw",)), RAW_CHECKS))
+    assert "SortMergeJoin" not in p and "ShuffledHashJoin" not in p
+    # each raw table is scanned exactly once
+    for name in ("customers", "medical_checkups", "blood_pressure_readings"):
+        assert p.count(f"{name}.parquet") == 1, name
+
+
+def test_merge_broadcasts_only_the_batch_keys(spark, workdir):
+    from tests.helpers import raw
+    from vitalframe.plans import ingest
+    from vitalframe.schemas import CUSTOMERS
+
+    target = raw(spark, "customers", [{"customer_id": i} for i in range(100)])
+    batch = raw(spark, "customers", [{"customer_id": 5}, {"customer_id": 500}])
+    merged = ingest.upsert(target, ingest.dedupe_by_key(batch, CUSTOMERS), "customer_id", 2)
+    p = plan(merged)
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+    over = ingest.upsert(target, ingest.dedupe_by_key(batch, CUSTOMERS), "customer_id", 2,
+                         broadcast_limit=1)
+    assert sorted(r.customer_id for r in over.collect()) == sorted(r.customer_id for r in merged.collect())
