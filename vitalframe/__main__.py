@@ -1,9 +1,11 @@
-"""Run one job from the command line, e.g. under ``spark-submit``.
+"""Run one job from the command line.
 
-    spark-submit --master yarn -m vitalframe clinical_risk_profile /data/clinic \\
+    python -m vitalframe --list
+    python -m vitalframe clinical_risk_profile /data/clinic \\
         --output /data/analytics/clinical_risk_profile
 
-    python -m vitalframe --list
+The master and resources come from the usual Spark settings (spark-defaults.conf
+or PYSPARK_SUBMIT_ARGS).
 
 The job's DataFrame is written as Parquet to ``--output`` (replacing it), or
 its first rows are shown when no output is given.
