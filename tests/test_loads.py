@@ -162,3 +162,16 @@ def test_catalog_registration_follows_new_versions(spark, store):
     seed(store, spark, [cust(1, "a"), cust(2, "b")])
     register_in_catalog(spark, store, "customers", "raw_customers_test")
     assert spark.table("raw_customers_test").count() == 2
+
+
+def test_extract_skips_unknown_and_unreadable(spark, sf001, workdir):
+    import os
+    from vitalframe.queries import ingest as jobs
+    src = os.path.join(workdir, "src")
+    os.makedirs(os.path.join(src, "sodium_readings.parquet"))
+    # made-up broken file standing in for a table that cannot be opened
+    with open(os.path.join(src, "sodium_readings.parquet", "part-0.parquet"), "wb") as f:
+        f.write(b"not parquet")
+    os.symlink(os.path.join(sf001, "customers.parquet"), os.path.join(src, "customers.parquet"))
+    out = jobs.extract_selected_tables(spark, src, ["sodium_readings", "customers", "users", "customers"])
+    assert [(r.table_name, r.rows) for r in out.collect()] == [("customers", 561)]

@@ -178,7 +178,9 @@ def extract_tables(spark: SparkSession, source_dir: str,
             skipped.append(name)
             continue
         try:
-            opened[name] = read_table(spark, source_dir, name)
+            df = read_table(spark, source_dir, name)
+            df.limit(1).count()  # open the files now: a broken table is skipped, not fatal later
+            opened[name] = df
         except Exception as exc:  # an unreadable table must not stop the others
             log.warning("skipping %r: cannot open it (%s)", name, exc)
             skipped.append(name)
