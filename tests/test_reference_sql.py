@@ -9,10 +9,6 @@ from vitalframe.queries import analysis, builds, checks, ingest, models, reports
 MODULES = (models, reports, checks, ingest, builds, streams, analysis)
 SQL = reference_sql()
 
-# Queries whose setup is staged outside the library (a stopped merge) are tested elsewhere.
-SKIP = {"rerun_merge_after_stop"}
-
-
 def library_query(name):
     for m in MODULES:
         fn = getattr(m, name, None)
@@ -21,7 +17,7 @@ def library_query(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in SQL if n not in SKIP))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, sf001, name):
     ok, msg = compare(library_query(name)(spark, sf001), SQL[name], sf001)
     assert ok, msg
@@ -42,4 +38,4 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
 
 def test_every_reference_names_a_query():
     for name in SQL:
-        library_query(name) if name not in SKIP else None
+        assert callable(library_query(name))
