@@ -40,6 +40,8 @@ def _conditions(flags) -> dict[str, Column]:
     return {name: make() for name, make in flags.items()}
 
 
+KINDS = ("pressure", "glucose", "cholesterol", "sodium")
+
 # Columns each "latest reading" carries, per kind.
 LATEST_COLUMNS = {
     "pressure": ["systolic_pressure", "diastolic_pressure", "heart_rate", "bp_category",
@@ -123,8 +125,15 @@ DIM_FLAG_COLUMNS = ["has_high_health_risk", "has_hypertension_risk", "has_high_c
 def dim_customers(stg: Staging, as_of=None, run_ts=None) -> DataFrame:
     """One row per staged patient with lifetime history, engagement and risk flags."""
     history = patient_history(stg).where(F.col("customer_id").isNotNull())
-    c = stg.customers.drop("dbt_updated_at")
-    j = c.join(history, "customer_id", "left")
+    return dim_customers_from(stg.customers, history, as_of=as_of, run_ts=run_ts)
+
+
+def dim_customers_from(customers: DataFrame, history: DataFrame, as_of=None, run_ts=None) -> DataFrame:
+    """``dim_customers`` from staged patients and per-patient history columns."""
+    c = customers.drop("dbt_updated_at")
+    j = c.join(history.select("customer_id", "total_checkups", "first_checkup_date",
+                              "latest_checkup_date", "mean_bmi", *DIM_FLAG_COLUMNS),
+               "customer_id", "left")
     flags = [F.coalesce(F.col(n), F.lit(0)).cast("int") for n in DIM_FLAG_COLUMNS]
     total_flags = flags[0]
     for f in flags[1:]:
@@ -290,12 +299,65 @@ def _profile_columns() -> list[Column]:
 
 def clinical_risk_profile(stg: Staging, run_ts=None) -> DataFrame:
     """One row per staged patient: latest readings, component scores and the composite."""
-    latest = latest_readings_per_patient(stg)
-    c = stg.customers.select("customer_id", "age_years", "gender")
-    j = c.join(latest, "customer_id", "left")
+    return clinical_risk_profile_from(stg.customers, latest_readings_per_patient(stg), run_ts=run_ts)
+
+
+def clinical_risk_profile_from(customers: DataFrame, latest: DataFrame, run_ts=None) -> DataFrame:
+    """``clinical_risk_profile`` from staged patients and per-patient latest structs."""
+    c = customers.select("customer_id", "age_years", "gender")
+    j = c.join(latest.select("customer_id", "checkup", *KINDS), "customer_id", "left")
     return j.select(*cached_columns("clinical_risk_profile", _profile_columns), run_stamp(run_ts))
 
 
+def patient_summary(stg: Staging) -> DataFrame:
+    """Everything both marts need per patient, from one pass over the readings.
+
+    Each reading contributes its lifetime flags and its latest-reading struct to
+    a single per-checkup aggregation; one join to the checkups and one
+    per-patient aggregation then give the history columns of ``dim_customers``
+    and the latest structs of ``clinical_risk_profile``.  Building both marts
+    from this frame reads every reading table once instead of twice.
+    """
+    flag_sets = {"pressure": PRESSURE_FLAGS, "glucose": GLUCOSE_FLAGS,
+                 "cholesterol": CHOLESTEROL_FLAGS, "sodium": {}}
+    sources = {"pressure": stg.pressure, "glucose": stg.glucose,
+               "cholesterol": stg.cholesterol, "sodium": stg.sodium}
+    names = [n for flags in flag_sets.values() for n in flags]
+    parts = []
+    for kind in KINDS:
+        conds = _conditions(flag_sets[kind])
+        r = sources[kind]
+        struct = F.struct(*[F.col(c) for c in ["reading_id", *LATEST_COLUMNS[kind]]])
+        parts.append(r.select(
+            "checkup_id",
+            *[as_flag(conds[n]).alias(n) if n in conds else F.lit(None).cast("int").alias(n)
+              for n in names],
+            *[struct.alias(k) if k == kind else F.lit(None).alias(k) for k in KINDS]))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p, allowMissingColumns=True)
+    per_checkup = union.groupBy("checkup_id").agg(*[F.max(n).alias(n) for n in names],
+                                                  *[F.max(k).alias(k) for k in KINDS])
+    visits = _patient_visits(stg.checkups)
+    joined = visits.join(per_checkup, "checkup_id", "left")
+    latest = []
+    for k in KINDS:
+        ranked = F.struct(F.col("checkup_date"), F.col(k)["reading_id"].alias("reading_id"),
+                          F.col("checkup_id"), F.col(k).alias("r"))
+        latest.append(F.max(F.when(F.col(k).isNotNull(), ranked)).alias(k))
+    return joined.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("total_checkups"),
+        F.min("checkup_date").alias("first_checkup_date"),
+        F.max("checkup_date").alias("latest_checkup_date"),
+        mean_of_two_place_decimals(F.sum("bmi"), F.count("bmi")).alias("mean_bmi"),
+        F.max(as_flag(F.col("health_risk_level") == "High")).cast("int").alias("has_high_health_risk"),
+        *[F.coalesce(F.max(n), F.lit(0)).cast("int").alias(n) for n in names],
+        F.max(F.struct("checkup_date", "checkup_id", "bmi", "bmi_category",
+                       "health_risk_level")).alias("checkup"),
+        *latest,
+    )
+
+
 # --- history views ------------------------------------------------------------------
 
 TIMELINE_MEASURES = {

@@ -10,7 +10,7 @@ from ..plans import ingest, marts, quality
 from ..plans.check_catalog import ALL_CHECKS
 from ..plans.staging import STAGING_BUILDERS, Staging
 from ..schemas import SOURCE_TABLES
-from ..session import scratch_dir
+from ..session import checkpoint_root, scratch_dir
 from ..sources.store import TableStore, new_load_id
 from ..sources.tables import SourceTables
 
@@ -42,8 +42,14 @@ def build_models(spark: SparkSession, raw, analytics: TableStore, as_of=None,
     counts.update({r["model_name"]: r["row_count"] for r in view_counts})
     load_id = new_load_id()
     written = {}
-    models = {"dim_customers": marts.dim_customers(stg, as_of=as_of, run_ts=run_ts),
-              "clinical_risk_profile": marts.clinical_risk_profile(stg, run_ts=run_ts)}
+    # One pass over the readings feeds both marts; the per-patient summary is
+    # checkpointed to the shared folder so neither mart recomputes it.
+    checkpoint_root(spark)
+    summary = marts.patient_summary(stg).checkpoint(eager=True)
+    models = {"dim_customers": marts.dim_customers_from(stg.customers, summary, as_of=as_of,
+                                                        run_ts=run_ts),
+              "clinical_risk_profile": marts.clinical_risk_profile_from(stg.customers, summary,
+                                                                        run_ts=run_ts)}
     for name, df in models.items():
         path, observed = analytics.write_version(name, df, load_id)
         written[name] = path
