@@ -25,8 +25,10 @@ def layer_tables(spark: SparkSession, source_dir: str, as_of=None,
     if "staging" in layers or "mart" in layers:
         tables.update({n: stg[n] for n in STAGING_BUILDERS})
     if "mart" in layers:
-        tables["dim_customers"] = marts.dim_customers(stg, as_of=as_of)
-        tables["clinical_risk_profile"] = marts.clinical_risk_profile(stg)
+        # both marts from one per-patient summary: the readings are read once
+        summary = marts.patient_summary(stg)
+        tables["dim_customers"] = marts.dim_customers_from(stg.customers, summary, as_of=as_of)
+        tables["clinical_risk_profile"] = marts.clinical_risk_profile_from(stg.customers, summary)
     return tables
 
 
