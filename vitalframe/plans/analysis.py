@@ -93,33 +93,69 @@ def diabetes_indicator_model(stg: Staging, test_fraction: int = 5, seed: int = 7
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     feats = patient_features(stg)
     bucket = F.pmod(F.xxhash64(F.col("customer_id"), F.lit(seed)), F.lit(test_fraction))
     feats = feats.withColumn(
         "split", F.when(~F.col("screened"), F.lit("unscreened"))
         .when(bucket == 0, F.lit("test")).otherwise(F.lit("train")))
+    train = feats.where(F.col("split") == "train")
+    # Training medians (eight numbers) fill missing features; approximate medians
+    # come from mergeable quantile sketches, never from gathering a column.
+    medians = train.agg(*[F.percentile_approx(c, 0.5, 10_000).alias(c) for c in FEATURES]).first()
     imputed = [f"{c}_i" for c in FEATURES]
+    fill = [F.coalesce(F.col(c).cast("double"), F.lit(float(medians[c] or 0.0))).alias(i)
+            for c, i in zip(FEATURES, imputed)]
+    feats = feats.select("*", *fill)
+    train = feats.where(F.col("split") == "train")
     pipeline = Pipeline(stages=[
-        Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=imputed, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    train = feats.where(F.col("split") == "train")
     model = pipeline.fit(train)
-    scored = model.transform(feats)
-    scores = scored.select(
+    # Score with plain column arithmetic from the fitted weights (a handful of
+    # numbers): no model object travels with the tasks.
+    scaler, lr = model.stages[1], model.stages[2]
+    logit = F.lit(float(lr.intercept))
+    for name, mean, std, w in zip(imputed, scaler.mean.toArray(), scaler.std.toArray(),
+                                  lr.coefficients.toArray()):
+        z = (F.col(name) - F.lit(float(mean))) / F.lit(float(std) if std > 0 else 1.0)
+        logit = logit + F.lit(float(w)) * z
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
+    scores = feats.select(
         "customer_id", "split", F.col("label").cast("int").alias("label"),
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("int").alias("prediction"))
-    test = scored.where(F.col("split") == "test")
-    metrics = {}
-    if test.limit(1).count():
-        metrics["test_auc"] = BinaryClassificationEvaluator(labelCol="label").evaluate(test)
-        acc = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        metrics["test_accuracy"] = acc
+        probability.alias("probability"),
+        (probability > F.lit(float(lr.getThreshold()))).cast("int").alias("prediction"))
+    metrics = held_out_metrics(scores.where(F.col("split") == "test"))
     return scores, metrics
+
+
+# Probability bins of the ROC curve; the area is exact up to ties within a bin.
+ROC_BINS = 10_000
+
+
+def held_out_metrics(test: DataFrame, bins: int = ROC_BINS) -> dict:
+    """Accuracy and area under the ROC curve of scored rows (label, probability, prediction).
+
+    The curve comes from a per-bin count of positives and negatives (at most
+    ``bins + 1`` rows reach the driver), so it scales with the bins, not the rows.
+    """
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins)).cast("int")
+    hist = test.groupBy(b.alias("bin")).agg(
+        F.sum(F.col("label")).alias("pos"), F.sum(1 - F.col("label")).alias("neg"),
+        F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("hits")).collect()
+    if not hist:
+        return {}
+    total_pos = sum(r["pos"] for r in hist)
+    total_neg = sum(r["neg"] for r in hist)
+    metrics = {"test_accuracy": sum(r["hits"] for r in hist) / (total_pos + total_neg)}
+    if total_pos and total_neg:
+        # walk bins from the highest score down; ties within a bin count half
+        area, neg_above = 0.0, 0
+        for r in sorted(hist, key=lambda r: -r["bin"]):
+            area += r["pos"] * (neg_above + 0.5 * r["neg"])
+            neg_above += r["neg"]
+        metrics["test_auc"] = 1.0 - area / (total_pos * total_neg)
+    return metrics

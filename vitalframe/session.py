@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     # Skip recording the Python call site of every DataFrame call: it costs several
     # JVM round trips per expression while plans are built, and only enriches errors.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Remove checkpointed intermediates (merge batches, iteration labels) once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen reading ids, per-patient latest rows) can outgrow the heap;
     # RocksDB keeps it on local disk and checkpoints it incrementally.
     "spark.sql.streaming.stateStore.providerClass":
