@@ -115,3 +115,39 @@ def test_suspect_units(spark):
     got = {r.checkup_id: (r.reason, r.bmi_corrected) for r in reports.suspect_unit_checkups(df).collect()}
     assert got == {1: ("height_in_inches", round(70 / (1.7272 ** 2), 2)),
                    2: ("weight_in_pounds", round(180 / 2.20462 / 1.7 ** 2, 2))}
+
+
+def test_reading_completeness_matches_brute_force(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        stg = Staging(SourceTables(spark, folder))
+        got = {r.customer_id: r for r in reports.reading_completeness_per_patient(stg).collect()}
+        visits = [r for r in stg.checkups.select("checkup_id", "customer_id", "checkup_date").collect()
+                  if r.customer_id is not None]
+        kinds = {"pressure": stg.pressure, "glucose": stg.glucose, "cholesterol": stg.cholesterol,
+                 "sodium": stg.sodium}
+        carried = {k: {r.checkup_id for r in df.select("checkup_id").collect()} for k, df in kinds.items()}
+        by_patient = {}
+        for v in visits:
+            by_patient.setdefault(v.customer_id, []).append(v)
+        customers = [r.customer_id for r in stg.customers.select("customer_id").collect()]
+        assert sorted(got) == sorted(customers)
+
+        def key(v):  # latest first: date (NULL lowest), then checkup id
+            return (v.checkup_date is not None, v.checkup_date or 0, v.checkup_id)
+
+        for cid in customers:
+            row, vs = got[cid], by_patient.get(cid, [])
+            if not vs:
+                assert row.latest_checkup_id is None
+                continue
+            last = max(vs, key=key)
+            assert row.latest_checkup_id == last.checkup_id
+            for k in kinds:
+                assert row[f"has_{k}_at_latest"] == (last.checkup_id in carried[k])
+                measured = [v for v in vs if v.checkup_id in carried[k]]
+                newest = max(measured, key=key) if measured else None
+                if newest is None or newest.checkup_date is None:
+                    assert row[f"{k}_checkups_since"] is None
+                else:
+                    since = sum(1 for v in vs if v.checkup_date is not None and v.checkup_date > newest.checkup_date)
+                    assert row[f"{k}_checkups_since"] == since

@@ -314,3 +314,46 @@ def systolic_trend_per_patient(stg: Staging, min_readings: int = 3, min_span_day
         "customer_id", F.col("n").alias("readings"),
         (F.col("sy") / F.col("n")).alias("mean_systolic"),
         slope.alias("systolic_slope_per_year"))
+
+
+def reading_completeness_per_patient(stg: Staging) -> DataFrame:
+    """Per staged patient: which reading kinds the latest checkup carries, and how
+    many of the patient's checkups came after the latest reading of each kind.
+
+    Built without per-patient windows: one per-checkup presence aggregation,
+    one per-patient aggregation for the latest checkup and the latest reading
+    date of each kind, then one pass over the checkups counting later visits
+    (a patient with a third of all checkups is still combined map-side).
+    ``<kind>_checkups_since`` is NULL when the kind was never measured or its
+    latest reading's checkup has no date.
+    """
+    from .marts import KINDS
+
+    sources = {"pressure": stg.pressure, "glucose": stg.glucose,
+               "cholesterol": stg.cholesterol, "sodium": stg.sodium}
+    parts = [sources[k].select("checkup_id", *[F.lit(1 if j == k else 0).alias(j) for j in KINDS])
+             for k in KINDS]
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    present = u.groupBy("checkup_id").agg(*[F.max(k).alias(k) for k in KINDS])
+    visits = stg.checkups.where(F.col("customer_id").isNotNull()).select(
+        "checkup_id", "customer_id", "checkup_date").join(present, "checkup_id", "left")
+    has = {k: F.coalesce(F.col(k), F.lit(0)) == 1 for k in KINDS}
+    latest = visits.groupBy("customer_id").agg(
+        F.max(F.struct("checkup_date", "checkup_id", *[has[k].alias(k) for k in KINDS])).alias("last"),
+        *[F.max(F.when(has[k], F.struct(F.col("checkup_date").alias("d")))).alias(f"{k}_last") for k in KINDS])
+    later = visits.select("customer_id", "checkup_date").join(
+        latest.select("customer_id", *[F.col(f"{k}_last.d").alias(f"{k}_d") for k in KINDS]), "customer_id")
+    counts = later.groupBy("customer_id").agg(*[
+        F.when(F.first(F.col(f"{k}_d"), ignorenulls=True).isNotNull(),
+               F.count_if(F.col("checkup_date") > F.col(f"{k}_d"))).cast("bigint").alias(f"{k}_checkups_since")
+        for k in KINDS])
+    out = stg.customers.select("customer_id").join(latest, "customer_id", "left").join(
+        counts, "customer_id", "left")
+    return out.select(
+        "customer_id",
+        F.col("last.checkup_id").alias("latest_checkup_id"),
+        F.col("last.checkup_date").alias("latest_checkup_date"),
+        *[x for k in KINDS for x in (F.col(f"last.{k}").alias(f"has_{k}_at_latest"),
+                                     F.col(f"{k}_checkups_since"))])

@@ -115,3 +115,8 @@ def suspect_unit_checkups(spark: SparkSession, source_dir: str) -> DataFrame:
 def systolic_trend_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient, the yearly trend of systolic pressure from a least-squares fit."""
     return reports.systolic_trend_per_patient(staging(spark, source_dir))
+
+
+def reading_completeness_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per patient: reading kinds at the latest checkup and checkups since each kind was last measured."""
+    return reports.reading_completeness_per_patient(staging(spark, source_dir))
