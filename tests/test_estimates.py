@@ -151,3 +151,31 @@ def test_reading_completeness_matches_brute_force(spark, sf001, odd_dir):
                 else:
                     since = sum(1 for v in vs if v.checkup_date is not None and v.checkup_date > newest.checkup_date)
                     assert row[f"{k}_checkups_since"] == since
+
+
+def test_care_gap_matches_brute_force(spark, sf001, odd_dir):
+    import datetime as dt
+
+    for folder in (sf001, odd_dir):
+        stg = Staging(SourceTables(spark, folder))
+        got = sorted(tuple(r)[:3] for r in reports.care_gap_after_critical_reading(stg).collect())
+        visits = [r for r in stg.checkups.select("checkup_id", "customer_id", "checkup_date").collect()
+                  if r.customer_id is not None and r.checkup_date is not None]
+        by_id = {v.checkup_id: v for v in visits}
+        dates = {}
+        for v in visits:
+            dates.setdefault(v.customer_id, []).append(v.checkup_date)
+        events = set()
+        for r in stg.pressure.where("overall_cardiovascular_risk = 'Critical'").collect():
+            events.add(("blood_pressure_readings", r.reading_id, r.checkup_id))
+        for r in stg.sodium.where("clinical_risk_level = 'Critical'").collect():
+            events.add(("sodium_readings", r.reading_id, r.checkup_id))
+        expected = []
+        for table, rid, cid in events:
+            v = by_id.get(cid)
+            if v is None:
+                continue
+            d = v.checkup_date
+            if not any(d < x <= d + dt.timedelta(days=30) for x in dates[v.customer_id]):
+                expected.append((table, rid, v.customer_id))
+        assert got == sorted(expected)

@@ -357,3 +357,47 @@ def reading_completeness_per_patient(stg: Staging) -> DataFrame:
         F.col("last.checkup_date").alias("latest_checkup_date"),
         *[x for k in KINDS for x in (F.col(f"last.{k}").alias(f"has_{k}_at_latest"),
                                      F.col(f"{k}_checkups_since"))])
+
+
+FOLLOW_UP_DAYS = 30
+
+
+def care_gap_after_critical_reading(stg: Staging, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Critical readings whose patient had no checkup in the following ``days`` days.
+
+    A critical reading is a staged pressure reading at 'Critical' overall risk
+    or a staged sodium reading at 'Critical' risk, dated by its checkup.  A
+    follow-up is any staged checkup of the same patient dated after it and at
+    most ``days`` days later.  Instead of pairing readings with visits, visits
+    are reduced to the first and last date per patient and ``days``-long time
+    bucket; a reading in bucket b is followed up exactly when bucket b holds a
+    later visit or bucket b + 1 starts with one inside the window.  Both sides
+    meet once per (patient, bucket), so no patient's visits are ever expanded.
+    """
+    span = F.lit(days * 86_400_000_000)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+    def bucket(ts):
+        micros = F.timestamp_diff("MICROSECOND", epoch, ts)
+        return ((micros - F.pmod(micros, span)) / span).cast("bigint")
+
+    visits = stg.checkups.where(F.col("customer_id").isNotNull() & F.col("checkup_date").isNotNull())
+    per_bucket = visits.groupBy("customer_id", bucket(F.col("checkup_date")).alias("b")).agg(
+        F.min("checkup_date").alias("first_d"), F.max("checkup_date").alias("last_d"))
+    dated = visits.select("checkup_id", "customer_id", "checkup_date")
+    bp = stg.pressure.where(F.col("overall_cardiovascular_risk") == "Critical").select(
+        F.lit("blood_pressure_readings").alias("reading_table"), "reading_id", "checkup_id",
+        F.col("overall_cardiovascular_risk").alias("label"))
+    na = stg.sodium.where(F.col("clinical_risk_level") == "Critical").select(
+        F.lit("sodium_readings").alias("reading_table"), "reading_id", "checkup_id",
+        F.col("treatment_urgency").alias("label"))
+    events = (bp.unionByName(na).dropDuplicates(["reading_table", "reading_id"])
+              .join(dated, "checkup_id").withColumn("b", bucket(F.col("checkup_date"))))
+    same = per_bucket.select("customer_id", "b", F.col("last_d").alias("same_last"))
+    nxt = per_bucket.select("customer_id", (F.col("b") - 1).alias("b"), F.col("first_d").alias("next_first"))
+    j = events.join(same, ["customer_id", "b"], "left").join(nxt, ["customer_id", "b"], "left")
+    limit = F.col("checkup_date") + F.expr(f"INTERVAL {int(days)} DAYS")
+    followed = ((F.col("same_last") > F.col("checkup_date"))
+                | (F.col("next_first") <= limit))
+    return j.where(~F.coalesce(followed, F.lit(False))).select(
+        "reading_table", "reading_id", "customer_id", "checkup_date", "label")

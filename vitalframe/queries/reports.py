@@ -120,3 +120,8 @@ def systolic_trend_per_patient(spark: SparkSession, source_dir: str) -> DataFram
 def reading_completeness_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per patient: reading kinds at the latest checkup and checkups since each kind was last measured."""
     return reports.reading_completeness_per_patient(staging(spark, source_dir))
+
+
+def care_gap_after_critical_reading(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Critical pressure or sodium readings not followed by a checkup within 30 days."""
+    return reports.care_gap_after_critical_reading(staging(spark, source_dir))
