@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.common import as_of_date, month_difference, month_start
+from ..functions.common import as_of_date, month_difference, month_start, round2_double
 from ..functions.glucose import MEASUREMENT_TYPES
 from ..schemas import READING_TABLES
 from .marts import latest_cholesterol_readings
@@ -278,8 +278,8 @@ def suspect_unit_checkups(checkups: DataFrame) -> DataFrame:
     return checkups.where(usable & (inches | pounds)).select(
         "checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg",
         F.when(inches, F.lit("height_in_inches")).otherwise(F.lit("weight_in_pounds")).alias("reason"),
-        F.round(bmi, 2).alias("bmi_as_recorded"),
-        F.round(fixed_w / F.pow(fixed_h / 100.0, 2), 2).alias("bmi_corrected"))
+        round2_double(bmi).alias("bmi_as_recorded"),
+        round2_double(fixed_w / F.pow(fixed_h / 100.0, 2)).alias("bmi_corrected"))
 
 
 DAYS_PER_YEAR = 365.25

@@ -1,0 +1,17 @@
+-- Critical pressure or sodium readings whose patient had no checkup within 30 days after it.
+WITH v AS (
+  SELECT checkup_id, customer_id, checkup_date FROM stg_medical_checkups
+  WHERE customer_id IS NOT NULL AND checkup_date IS NOT NULL
+), e AS (
+  SELECT DISTINCT 'blood_pressure_readings' AS reading_table, reading_id, checkup_id,
+    overall_cardiovascular_risk AS label
+  FROM stg_blood_pressure_readings WHERE overall_cardiovascular_risk = 'Critical'
+  UNION
+  SELECT DISTINCT 'sodium_readings', reading_id, checkup_id, treatment_urgency
+  FROM stg_sodium_readings WHERE clinical_risk_level = 'Critical'
+)
+SELECT e.reading_table, e.reading_id, v.customer_id, v.checkup_date, e.label
+FROM e JOIN v ON v.checkup_id = e.checkup_id
+WHERE NOT EXISTS (
+  SELECT 1 FROM v AS w WHERE w.customer_id = v.customer_id
+    AND w.checkup_date > v.checkup_date AND w.checkup_date <= v.checkup_date + INTERVAL 30 DAY)

@@ -1,0 +1,16 @@
+-- Checkups whose height looks typed in inches or whose weight looks typed in pounds.
+WITH c AS (
+  SELECT *, CAST(weight_kg AS DOUBLE) / pow(CAST(height_cm AS DOUBLE) / 100.0, 2) AS bmi,
+    (CAST(weight_kg AS DOUBLE) / 2.20462) / pow(CAST(height_cm AS DOUBLE) / 100.0, 2) AS bmi_lb,
+    height_cm BETWEEN 58 AND 77 AS inches
+  FROM medical_checkups WHERE height_cm > 0 AND weight_kg > 0
+), f AS (
+  SELECT *, NOT inches AND bmi > 50 AND bmi_lb BETWEEN 15 AND 45 AS pounds FROM c
+)
+SELECT checkup_id, customer_id, checkup_date, height_cm, weight_kg,
+  CASE WHEN inches THEN 'height_in_inches' ELSE 'weight_in_pounds' END AS reason,
+  round(bmi * 100) / 100 AS bmi_as_recorded,
+  round((CASE WHEN pounds THEN CAST(weight_kg AS DOUBLE) / 2.20462 ELSE CAST(weight_kg AS DOUBLE) END)
+        / pow((CASE WHEN inches THEN CAST(height_cm AS DOUBLE) * 2.54 ELSE CAST(height_cm AS DOUBLE) END) / 100.0, 2)
+        * 100) / 100 AS bmi_corrected
+FROM f WHERE inches OR pounds
