@@ -16,10 +16,6 @@ def raw(spark, table: str, rows: list[dict]):
     return spark.createDataFrame(data, spec.schema)
 
 
-class Tables(dict):
-    """Raw tables by name, as the staging builders expect."""
-
-
 def d(x) -> Decimal:
     return Decimal(str(x))
 
