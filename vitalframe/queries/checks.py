@@ -9,7 +9,7 @@ from ..plans import marts, quality
 from ..plans.check_catalog import ALL_CHECKS, MART_CHECKS, RAW_CHECKS, STAGING_CHECKS, Check
 from ..plans.staging import STAGING_BUILDERS, Staging
 from ..schemas import SOURCE_TABLES
-from ..session import scratch_dir
+from ..session import checkpoint_root, scratch_dir
 from ..sources.store import TableStore, new_load_id
 from ..sources.tables import SourceTables
 
@@ -25,8 +25,11 @@ def layer_tables(spark: SparkSession, source_dir: str, as_of=None,
     if "staging" in layers or "mart" in layers:
         tables.update({n: stg[n] for n in STAGING_BUILDERS})
     if "mart" in layers:
-        # both marts from one per-patient summary: the readings are read once
-        summary = marts.patient_summary(stg)
+        # Both marts from one per-patient summary, checkpointed so that the readings
+        # are read once (left lazy, each mart would prune it differently and
+        # recompute it).
+        checkpoint_root(spark)
+        summary = marts.patient_summary(stg).checkpoint(eager=True)
         tables["dim_customers"] = marts.dim_customers_from(stg.customers, summary, as_of=as_of)
         tables["clinical_risk_profile"] = marts.clinical_risk_profile_from(stg.customers, summary)
     return tables
