@@ -102,3 +102,15 @@ def test_duplicate_groups_match_brute_force(spark, sf001, odd_dir):
         customers = read_table(spark, folder, "customers")
         got = sorted(tuple(r) for r in duplicate_patient_groups(customers).collect())
         assert got == brute_force_groups(customers.collect())
+
+
+def test_long_chain_is_one_component(spark):
+    order = list(range(5000))
+    random.Random(1).shuffle(order)
+    pairs = [(n, i + d) for i, n in enumerate(order) for d in (0, 1)]
+    got = connected_components(spark.createDataFrame(pairs, "node long, key long"))
+    assert {r.component for r in got.collect()} == {0} and got.count() == 5000
+
+
+def test_no_memberships(spark):
+    assert connected_components(spark.createDataFrame([], "node long, key long")).count() == 0

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
 # adaptive execution for runtime partition coalescing and skew-join splitting.
@@ -71,10 +70,26 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be handed to Python I/O."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+class Scratch:
+    """Intermediate tables of one job run, written once to the shared folder.
+
+    Writing a table cuts its lineage: when an executor is lost, later steps read
+    the stored files instead of computing the table again.  Each instance works
+    in a new folder of its own and only ever removes what it wrote there.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = scratch_dir(spark, label)
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under ``name`` and return it as read back."""
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Remove a table that this instance saved and that nothing reads any more."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(path, True)
