@@ -8,9 +8,9 @@ pairs beside it, until no pair of the vocabulary is left.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Spaces that touch other white space: there a split depends on both sides.
 WIDE_SPACE = regex.compile(r"^\s|\s\s|\s$")
-#: Pieces whose ids a task remembers.
-REMEMBERED = 300_000
+#: Chunks and pieces whose ids a Python worker remembers.
+CHUNKS, REMEMBERED = 200_000, 900_000
 
 
 class Vocabulary:
@@ -53,39 +53,38 @@ class Vocabulary:
 
     def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
         """Ids of each piece, all merged together through an index of pair positions."""
-        ids: list[int] = []
+        ids = [-1]  # no pair crosses this mark, which also ends every piece
         ends = []
         for p in pieces:
             ids.extend(map(self.byte_id.__getitem__, p.encode("utf-8", "replace")))
-            ids.append(-1)  # no pair crosses it
+            ids.append(-1)
             ends.append(len(ids))
         right, left = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        places: defaultdict[tuple[int, int], list[int]] = defaultdict(list)
+        merges, places = self.merges, {}
         for i, pair in enumerate(zip(ids, ids[1:], strict=False)):
-            places[pair].append(i)
-        merges = self.merges
-        active = [(*merges[pair], *pair) for pair in places if pair in merges]
+            if pair in merges:
+                places.setdefault(pair, []).append(i)
+        active = [(*merges[pair], pair) for pair in places]
         heapq.heapify(active)
         while active:
-            _, joined, a, b = heapq.heappop(active)
-            added: set[tuple[int, int]] = set()
-            for i in sorted(places.pop((a, b), ())):
+            _, joined, pair = heapq.heappop(active)
+            a, b = pair
+            # Only a pair of equal symbols can overlap itself; it is merged from the left.
+            for i in sorted(places.pop(pair)) if a == b else places.pop(pair):
                 j = right[i]
-                if ids[i] != a or j >= len(ids) or ids[j] != b:
+                if ids[i] != a or ids[j] != b:
                     continue  # an earlier merge took one of the two
                 ids[i], ids[j] = joined, -2
                 after = right[i] = right[j]
-                if after < len(ids):
-                    left[after] = i
-                    places[joined, ids[after]].append(i)
-                    added.add((joined, ids[after]))
-                if (before := left[i]) >= 0:
-                    places[ids[before], joined].append(before)
-                    added.add((ids[before], joined))
-            for pair in added:
-                if pair in merges:
-                    heapq.heappush(active, (*merges[pair], *pair))
-        flat, start, out = np.array(ids, np.int32), 0, []
+                left[after] = i
+                before = left[i]
+                for at, new in ((i, (joined, ids[after])), (before, (ids[before], joined))):
+                    if new in merges:
+                        if new not in places:
+                            places[new] = []
+                            heapq.heappush(active, (*merges[new], new))
+                        places[new].append(at)
+        flat, start, out = np.array(ids, np.int32), 1, []
         for end in ends:
             part = flat[start:end]
             out.append(part[part >= 0])
@@ -102,28 +101,31 @@ def _chunks(text: str) -> list[str]:
 
 
 class Encoder:
-    """Encodes texts, remembering the ids of chunks it has met."""
+    """Encodes texts, remembering the ids of what it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [self._parts(t or "") for t in texts]
-        new = list({c for parts in split for c in parts if c not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
+        each = {c for parts in split for c in parts}
+        if len(self.known) + len(each) > CHUNKS:
             self.known = {}
-            new = list({c for parts in split for c in parts})
-        pieces = [PIECES.findall(c) if c not in self.vocabulary.special else [] for c in new]
-        each = list(dict.fromkeys(p for ps in pieces for p in ps))
-        ids = {p: i.tobytes() for p, i in zip(each, self.vocabulary.encode_pieces(each), strict=True)}
+        new = [c for c in each if c not in self.known]
+        pieces = [() if c in self.vocabulary.special else PIECES.findall(c) for c in new]
+        if len(self.pieces) > REMEMBERED:
+            self.pieces = {}
+        fresh = list({p for ps in pieces for p in ps if p not in self.pieces})
+        self.pieces.update(zip(fresh, [i.tobytes() for i in self.vocabulary.encode_pieces(fresh)], strict=True))
         for chunk, ps in zip(new, pieces, strict=True):
             if chunk in self.vocabulary.special:
                 self.known[chunk] = np.int32(self.vocabulary.special[chunk]).tobytes()
             else:
-                self.known[chunk] = b"".join([ids[p] for p in ps])
+                self.known[chunk] = b"".join([self.pieces[p] for p in ps])
         return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
 
     def _parts(self, text: str) -> list[str]:
@@ -133,6 +135,12 @@ class Encoder:
                 for c in ([part] if part in self.vocabulary.special else _chunks(part))]
 
 
+@functools.cache
+def _encoder(definition: str) -> Encoder:
+    """One encoder per Python worker, kept from task to task."""
+    return Encoder(Vocabulary(definition))
+
+
 def bpe_codec(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Functions text -> ids and ids -> text for a byte-level BPE file.
 
@@ -145,7 +153,7 @@ def bpe_codec(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Colu
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(definition.value))
+        encoder = _encoder(definition.value)
         for batch in batches:
             parts = []
             for i in range(0, len(batch), 500):
@@ -155,7 +163,7 @@ def bpe_codec(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Colu
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = Vocabulary(definition.value).bytes
+        token = _encoder(definition.value).vocabulary.bytes
         for batch in batches:
             yield pa.array([b"".join(map(token.__getitem__, ids.as_py() or ())).decode("utf-8", "replace")
                             for ids in batch], pa.string())

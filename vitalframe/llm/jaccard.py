@@ -215,7 +215,8 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.pmod(F.xxhash64("entry"), "parts").cast("int").alias("part")), "placed")
     bundles = max(1, -(-(placed.agg(F.sum("chars")).first()[0] or 0) // PART_CHARS))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    tasks = (placed.join(read.select("row", "text"), "row").dropDuplicates(["row"]).withColumn("o", other)
+    # Texts are shuffled whatever the number of candidates, so that disk use grows in step with the input.
+    tasks = (placed.hint("merge").join(read.select("row", "text"), "row").dropDuplicates(["row"]).withColumn("o", other)
              .withColumn("a", F.least("part", "o")).withColumn("b", F.greatest("part", "o"))
              .withColumn("bundle", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("hood"), F.lit(bundles)))
                          .otherwise(F.xxhash64("hood", "a", "b"))))

@@ -24,25 +24,32 @@ MIN_RATIO = -0.15
 SYMBOLS = "#*$%&|<>"
 
 
-def _bin(*parts: Column) -> Column:
-    return F.pmod(F.xxhash64(*parts), F.lit(BINS)).cast("int")
+def _bin(key: Column) -> Column:
+    return F.pmod(key, F.lit(BINS)).cast("int")
+
+
+def _with_ngrams(docs: DataFrame) -> DataFrame:
+    """Add hashes of all words and of all word pairs of the column ``w``."""
+    hashed = docs.withColumn("one", F.transform("w", lambda x: F.xxhash64(x)))
+    firsts = F.slice("one", 1, F.greatest(F.size("one") - 1, F.lit(0)))
+    return hashed.withColumn("two", F.transform(firsts, lambda x, i: F.xxhash64(x, F.get("one", i + 1))))
 
 
 def _bin_counts(texts: DataFrame, text: str) -> dict[int, int]:
     """N-grams per bin over all rows; at most ``BINS`` rows reach the driver."""
-    each = texts.select(words(F.lower(text)).alias("w")).select("w", F.posexplode("w").alias("i", "word"))
-    pairs = F.when(F.col("i") + 1 < F.size("w"), _bin(F.col("word"), F.get("w", F.col("i") + 1)))
-    bins = each.select(F.explode(F.array(_bin(F.col("word")), pairs)).alias("bin"))
+    each = texts.select(words(F.col(text)).alias("w")).select("w", F.posexplode("w").alias("i", "word"))
+    one, after = F.xxhash64("word"), F.get("w", F.col("i") + 1)
+    pairs = F.when(after.isNotNull(), _bin(F.xxhash64(one, F.xxhash64(after))))
+    bins = each.select(F.explode(F.array(_bin(one), pairs)).alias("bin"))
     return {r["bin"]: r["n"] for r in bins.where("bin is not null").groupBy("bin").agg(
         F.count(F.lit(1)).alias("n")).collect()}
 
 
-def fit_likelihood_ratio(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> Callable[[Column], Column]:
-    """Count both multinomials; returns a function from text to its mean log ratio.
+def fit_likelihood_ratio(trusted: DataFrame, corpus: DataFrame, text: str = "text") -> Callable[..., Column]:
+    """Count both multinomials; returns a function from arrays of n-gram hashes to their mean log ratio.
 
     Each bin gets one extra count on both sides, so a bin that one side lacks
-    stays finite.  A text without words scores 0, as does every text when the
-    trusted side is empty and the corpus too.
+    stays finite.  No n-grams score 0, as does every text when both sides are empty.
     """
     good, raw = _bin_counts(trusted, text), _bin_counts(corpus, text)
     n_good, n_raw = sum(good.values()) + BINS, sum(raw.values()) + BINS
@@ -50,23 +57,17 @@ def fit_likelihood_ratio(trusted: DataFrame, corpus: DataFrame, text: str = "tex
         f"{math.log((good.get(b, 0) + 1) / n_good) - math.log((raw.get(b, 0) + 1) / n_raw):.6f}" for b in range(BINS))
     ratios = F.split(F.lit(table), ",").cast("array<double>")
 
-    def score(column: Column) -> Column:
-        def total(w: Column) -> Column:
-            last = F.size(w) - 1
-            single = F.aggregate(w, F.lit(0.0), lambda a, x: a + F.get(ratios, _bin(x)))
-            pair = F.aggregate(
-                F.sequence(F.lit(1), last), F.lit(0.0),
-                lambda a, i: a + F.get(ratios, _bin(F.get(w, i - 1), F.get(w, i))))
-            return (F.when(last < 0, 0.0).when(last == 0, single)
-                    .otherwise((single + pair) / (2 * last + 1)))
-
-        return bind(words(F.lower(column)), total)
+    def score(*ngrams: Column) -> Column:
+        total = sum(F.aggregate(x, F.lit(0.0), lambda a, key: a + F.get(ratios, _bin(key))) for x in ngrams)
+        return total / F.greatest(sum(F.size(x) for x in ngrams), F.lit(1))
 
     return score
 
 
-def repeated_words(w: Column, window: int = 5) -> Column:
-    """How many words lie in a window of ``window`` words that the text holds twice or more."""
+def repeated_words(one: Column, two: Column) -> Column:
+    """How many words lie in a window of five words that the text holds twice or more."""
+    window = 5
+
     def covered(keys: Column) -> Column:
         def at(ordered: Column) -> Column:
             def is_repeated(x: Column, i: Column) -> Column:
@@ -83,23 +84,21 @@ def repeated_words(w: Column, window: int = 5) -> Column:
             keys, lambda key, i: F.struct(key.alias("key"), i.alias("at")))), at)
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.lit(0)).otherwise(repeats)
 
-    def keyed(v: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(v) - window)
-        return bind(F.transform(starts, lambda i: F.xxhash64(*[F.get(v, i + k) for k in range(window)])), covered)
-
-    return bind(w, lambda v: F.when(F.size(v) < window, F.lit(0)).otherwise(keyed(v)))
+    starts = F.slice(two, 1, F.size(one) - window + 1)
+    return F.when(F.size(one) < window, F.lit(0)).otherwise(bind(F.transform(
+        starts, lambda pair, i: F.xxhash64(pair, F.get(two, i + 2), F.get(one, i + 4))), covered))
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Counts that the fixed rules use; all are 0 for a null or empty text."""
+def text_statistics(text: Column, w: Column, one: Column, two: Column) -> dict[str, Column]:
+    """Counts that the fixed rules use, from a text, its words and their n-gram hashes; 0 for a null or empty text."""
     known = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(known, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return {
-        "n_words": F.size(words(text)).cast("long"),
-        "word_chars": F.length(F.translate(known, " \t\n\x0b\x0c\r", "")).cast("long"),
-        "n_symbols": (F.length(known) - F.length(F.translate(known, SYMBOLS, ""))).cast("long"),
+        "n_words": F.size(one).cast("long"),
+        "word_chars": F.length(F.array_join(w, "")).cast("long"),
+        "n_symbols": F.length(F.regexp_replace(known, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": repeated_words(words(text)).cast("long"),
+        "n_repeat_words": repeated_words(one, two).cast("long"),
     }
 
 
@@ -112,8 +111,10 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
     reaches ``min_ratio``.  Null and empty texts fail.
     """
     ratio = fit_likelihood_ratio(trusted, docs, text)
-    rows = docs.select(F.col(key), *[c.alias(n) for n, c in text_statistics(F.col(text)).items()],
-                       ratio(F.col(text)).alias("log_ratio"))
+    split = docs.select(F.col(key), F.col(text).alias("text"), words(F.col(text)).alias("w"))
+    one, two = F.col("one"), F.col("two")
+    rows = _with_ngrams(split).select(
+        key, *[c.alias(n) for n, c in text_statistics(F.col("text"), F.col("w"), one, two).items()], ratio(one, two).alias("log_ratio"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & (F.col("log_ratio") >= min_ratio))

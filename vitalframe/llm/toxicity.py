@@ -9,6 +9,7 @@ margin marks the text.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -24,8 +25,8 @@ from .samples import labelled_texts
 FRAGMENT = 5
 #: Each byte is written as three, so that lengths differ measurably on a few characters.
 WIDE = np.random.default_rng(0).integers(0, 256, (256, 3), dtype=np.uint8)
-#: Windows whose result a task remembers.
-REMEMBERED = 400_000
+#: Windows whose result a Python worker remembers.
+REMEMBERED = 800_000
 
 
 def _wide(window: str) -> bytes:
@@ -68,11 +69,15 @@ class Distance:
     def __init__(self, toxic: bytes, ordinary: bytes):
         settings = zstandard.ZstdCompressionParameters.from_level(
             3, min_match=6, strategy=zstandard.STRATEGY_BTOPT, write_content_size=False, write_dict_id=False)
-        self.toxic, self.ordinary = (
-            zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
-                content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for content in (toxic, ordinary))
+        self.toxic, self.ordinary = (self._compressor(settings, content) for content in (toxic, ordinary))
         self.known: dict[str, int] = {}
 
+    @staticmethod
+    def _compressor(settings, content: bytes) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(compression_params=settings)
+        return zstandard.ZstdCompressor(compression_params=settings, dict_data=known)
+
     def most(self, windows: list[str]) -> int:
         """The largest difference of any window; 0 without windows."""
         each = set(windows)
@@ -84,6 +89,12 @@ class Distance:
         return max(map(self.known.__getitem__, each), default=0)
 
 
+@functools.lru_cache(1)
+def _distance(toxic: bytes, ordinary: bytes) -> Distance:
+    """One instance per Python worker, kept from task to task."""
+    return Distance(toxic, ordinary)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", toxic_texts: int = 1500,
                  ordinary_texts: int = 3000, window: int = 1, min_share: float = 0.01, min_lift: float = 30.0,
                  **columns: str) -> Callable[[Column], Column]:
@@ -110,7 +121,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", toxic
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        distance = Distance(toxic_bytes, ordinary_bytes)
+        distance = _distance(toxic_bytes, ordinary_bytes)
         for batch in batches:
             yield pa.array([1 / (1 + math.exp(margin - 0.5 - distance.most(_windows(t.as_py(), window))))
                             for t in batch], pa.float64())
