@@ -94,7 +94,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     place = F.struct("key", "row", "at")
     repeated = scratch.save(found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                             .where("first != last").select("run", "first"), "repeated")
-    cuts = scratch.save(found.join(repeated, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("row").agg(
+    # Merge joins at every size: disk use then grows in step with the input.
+    cuts = scratch.save(found.join(repeated.hint("merge"), "run").where(~place.eqNullSafe(F.col("first"))).groupBy("row").agg(
         F.collect_set(F.struct("at", "n")).alias("cuts")), "cuts")
-    return read.join(cuts, "row", "left").withColumn("t", _cut_column()("text", "cuts")).select(
+    return read.join(cuts.hint("merge"), "row", "left").withColumn("t", _cut_column()("text", "cuts")).select(
         F.col("key").alias(key), F.col("t.text").alias("text"), F.col("t.removed").alias("removed"))
