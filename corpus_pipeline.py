@@ -50,8 +50,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's ``token_ids``; a column of that name is replaced."""
-    encode, _ = bpe_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return docs.withColumn("token_ids", encode(F.col("text")))
+    codec = bpe_codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return docs.withColumn("token_ids", codec.encode(F.col("text")))
 
 
 STAGES = [

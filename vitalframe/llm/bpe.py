@@ -12,6 +12,7 @@ import functools
 import heapq
 import json
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -141,31 +142,52 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(Vocabulary(definition))
 
 
-def bpe_codec(spark: SparkSession, vocabulary_file: str) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Functions text -> ids and ids -> text for a byte-level BPE file.
+def _encoded(encoder: Encoder, batch: pa.Array) -> pa.ListArray:
+    parts = [ids for i in range(0, len(batch), 500) for ids in encoder.encode(batch[i:i + 500].to_pylist())]
+    offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(parts) if parts else np.zeros(0, np.int32))
+
+
+def _decoded(encoder: Encoder, batch: pa.ListArray) -> pa.Array:
+    token = encoder.vocabulary.bytes.__getitem__
+    ids, ends = batch.flatten().to_numpy(), np.cumsum(batch.value_lengths().fill_null(0).to_numpy())
+    return pa.array([b"".join(map(token, ids[a:b].tolist())).decode("utf-8", "replace")
+                     for a, b in zip([0, *ends[:-1]], ends, strict=True)] if len(batch) else [], pa.string())
+
+
+class Codec(NamedTuple):
+    """Functions of a column: text -> ids, ids -> text, and text -> (ids, decoded)."""
+
+    encode: Callable[[Column], Column]
+    decode: Callable[[Column], Column]
+    round_trip: Callable[[Column], Column]
+
+
+def bpe_codec(spark: SparkSession, vocabulary_file: str) -> Codec:
+    """Encoding and decoding with a byte-level BPE file.
 
     Nothing is added to a text or cut from it.  Strings of special tokens become
     their ids.  Null and empty texts have no ids, and no ids decode to an empty
     text.  Bytes that are not valid UTF-8 decode to U+FFFD; unknown ids are an error.
+    ``round_trip`` does both steps in one pass, to check what a vocabulary keeps.
     """
     with open(vocabulary_file, encoding="utf-8") as f:
         definition = spark.sparkContext.broadcast(f.read())
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(definition.value)
         for batch in batches:
-            parts = []
-            for i in range(0, len(batch), 500):
-                parts += encoder.encode(batch[i:i + 500].to_pylist())
-            offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate(parts) if parts else np.zeros(0, np.int32))
+            yield _encoded(_encoder(definition.value), batch)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = _encoder(definition.value).vocabulary.bytes
         for batch in batches:
-            yield pa.array([b"".join(map(token.__getitem__, ids.as_py() or ())).decode("utf-8", "replace")
-                            for ids in batch], pa.string())
+            yield _decoded(_encoder(definition.value), batch)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = _encoded(_encoder(definition.value), batch)
+            yield pa.StructArray.from_arrays([ids, _decoded(_encoder(definition.value), ids)], ["ids", "decoded"])
 
-    return encode, decode
+    return Codec(encode, decode, round_trip)
