@@ -32,7 +32,8 @@ def fold(key: str, n: int) -> Column:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality rules on every document, with texts labelled good as trusted target."""
     docs = table(spark, folder, "documents")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    # A merge join at every size: disk use then grows in step with the input.
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id").hint("merge")
     return quality_rules(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
 
 
@@ -88,12 +89,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encode, decode = bpe_codec(spark, vocabulary_file)
-    ids = table(spark, folder, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"))
+    round_trip = bpe_codec(spark, vocabulary_file).round_trip
+    coded = table(spark, folder, "documents").select("doc_id", round_trip(F.col("text")).alias("c"))
+    return coded.select(
+        "doc_id", F.size("c.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("c.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("c.decoded", 256).alias("decoded_sha256"))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
