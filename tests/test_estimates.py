@@ -85,7 +85,7 @@ def test_systolic_trend_matches_numpy(spark, sf001):
 
     stg = Staging(SourceTables(spark, sf001))
     got = {r.customer_id: r for r in reports.systolic_trend_per_patient(stg).collect()}
-    rows = (stg.pressure.where("measurement_time IS NOT NULL")
+    rows = (stg.pressure.where("measurement_time IS NOT NULL").distinct()
             .join(stg.checkups.where("customer_id IS NOT NULL").select("checkup_id", "customer_id"), "checkup_id")
             .select("customer_id", "measurement_time", "systolic_pressure").collect())
     import datetime as dt
@@ -111,10 +111,13 @@ def test_suspect_units(spark):
         {"checkup_id": 2, "height_cm": d(170), "weight_kg": d(180)},
         {"checkup_id": 3, "height_cm": d(170), "weight_kg": d(70)},
         {"checkup_id": 4, "height_cm": d(0), "weight_kg": d(70)},
+        {"checkup_id": 5, "height_cm": d(72), "weight_kg": d("9.5")},  # a healthy infant
+        {"checkup_id": 6, "height_cm": d(68), "weight_kg": d(180)},
     ])
     got = {r.checkup_id: (r.reason, r.bmi_corrected) for r in reports.suspect_unit_checkups(df).collect()}
     assert got == {1: ("height_in_inches", round(70 / (1.7272 ** 2), 2)),
-                   2: ("weight_in_pounds", round(180 / 2.20462 / 1.7 ** 2, 2))}
+                   2: ("weight_in_pounds", round(180 / 2.20462 / 1.7 ** 2, 2)),
+                   6: ("height_in_inches_and_weight_in_pounds", round(180 / 2.20462 / 1.7272 ** 2, 2))}
 
 
 def test_reading_completeness_matches_brute_force(spark, sf001, odd_dir):

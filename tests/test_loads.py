@@ -175,3 +175,58 @@ def test_extract_skips_unknown_and_unreadable(spark, sf001, workdir):
     os.symlink(os.path.join(sf001, "customers.parquet"), os.path.join(src, "customers.parquet"))
     out = jobs.extract_selected_tables(spark, src, ["sodium_readings", "customers", "users", "customers"])
     assert [(r.table_name, r.rows) for r in out.collect()] == [("customers", 561)]
+
+
+def _row(spark, key, name):
+    from tests.helpers import raw
+    return raw(spark, "customers", [{"customer_id": key, "first_name": name}])  # made-up patient
+
+
+def test_two_merges_from_one_version_lose_no_row(spark, store, monkeypatch):
+    from vitalframe.plans import ingest
+    from vitalframe.schemas import SOURCE_TABLES
+
+    spec = SOURCE_TABLES["customers"]
+    ingest.full_refresh_table(store, spec, _row(spark, 1, "a"), "first")
+    write, other = store.write_version, []
+
+    def interrupted(*args, **kwargs):
+        result = write(*args, **kwargs)
+        if not other:  # a second merge starts and finishes before this one publishes
+            other.append(True)
+            ingest.merge_table(store, spec, _row(spark, 3, "c"), "other")
+        return result
+
+    monkeypatch.setattr(store, "write_version", interrupted)
+    ingest.merge_table(store, spec, _row(spark, 2, "b"), "own")
+    assert sorted(r.customer_id for r in store.read("customers").collect()) == [1, 2, 3]
+
+
+def test_stop_inside_publish_leaves_the_old_table(spark, store):
+    from vitalframe.plans import ingest
+    from vitalframe.schemas import SOURCE_TABLES
+
+    spec = SOURCE_TABLES["customers"]
+    ingest.full_refresh_table(store, spec, _row(spark, 1, "a"), "first")
+    # What a writer leaves that stops while it writes a log entry: an unfinished file under a temporary name.
+    fs, path = store.fs._fs(f"{store.root}/_log/.0000.part")
+    fs.create(path, False).close()
+    assert store.read("customers").count() == 1
+    ingest.merge_table(store, spec, _row(spark, 2, "b"), "again")
+    assert store.read("customers").count() == 2
+
+
+def test_extract_of_only_unknown_names_is_empty(spark, sf001):
+    from vitalframe.queries import ingest as jobs
+    assert jobs.extract_selected_tables(spark, sf001, ["users"]).collect() == []
+
+
+def test_marts_are_stored_by_name(spark, sf001, workdir):
+    from vitalframe.queries import models
+    from vitalframe.sources.store import TableStore
+
+    rows = models.dim_customers(spark, sf001, warehouse=workdir).count()
+    models.clinical_risk_profile(spark, sf001, warehouse=workdir)
+    stored = TableStore(spark, workdir)
+    assert stored.tables() == ["clinical_risk_profile", "dim_customers"]
+    assert stored.read("dim_customers").count() == rows

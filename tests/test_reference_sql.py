@@ -25,7 +25,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 FAST = ["stg_customers", "stg_medical_checkups", "stg_blood_pressure_readings",
         "stg_blood_sugar_readings", "stg_cholesterol_readings", "stg_sodium_readings",
-        "dim_customers", "clinical_risk_profile", "merge_customers_batch", "merge_checkups_batch",
+        "merge_customers_batch", "merge_checkups_batch",
         "batch_change_audit", "orphan_readings_report", "late_arrival_report",
         "dedupe_batch_by_key", "patient_measurement_timeline"]
 

@@ -17,7 +17,7 @@ from ..operators.latest import latest_per_key
 from ..schemas import SOURCE_TABLES, TableSpec
 from ..session import checkpoint_root
 from ..sources.files import write_export
-from ..sources.store import TableStore, new_load_id
+from ..sources.store import StaleVersion, TableStore, new_load_id
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -88,19 +88,25 @@ def merge_table(store: TableStore, spec: TableSpec, batch: DataFrame, load_id: s
     name = name or spec.name
     store.mark(load_id, name, "started")
     try:
-        target = store.read(name, spec.schema)
         received = batch.count()
         latest = _materialize(dedupe_by_key(batch, spec))
         n_keys = latest.count()
-        merged = upsert(target, latest, spec.primary_key, n_keys)
-        path, observed = store.write_version(
-            name, merged, load_id,
-            metrics={"keys_inserted": F.count_if(F.col("_origin") == "inserted"),
-                     "keys_updated": F.count_if(F.col("_origin") == "updated")},
-            drop_after=("_origin",))
-        store.publish(name, path, load_id, {"rows": observed["rows"]})
+        observed = None
+        while observed is None:
+            base = store.current_path(name)
+            merged = upsert(store.read(name, spec.schema), latest, spec.primary_key, n_keys)
+            path, written = store.write_version(
+                name, merged, load_id,
+                metrics={"keys_inserted": F.count_if(F.col("_origin") == "inserted"),
+                         "keys_updated": F.count_if(F.col("_origin") == "updated")},
+                drop_after=("_origin",))
+            try:
+                store.publish({name: path}, load_id, {name: written["rows"]}, base={name: base})
+                observed = written
+            except StaleVersion:
+                log.info("%s changed during the merge; merging again from its new version", name)
     except Exception as exc:
-        store.mark(load_id, name, "failed", repr(exc)[:2000])
+        store.mark(load_id, name, "failed", repr(exc))
         raise
     store.mark(load_id, name, "complete")
     return {"rows_received": received, "keys_inserted": observed["keys_inserted"],
@@ -127,7 +133,7 @@ def full_refresh_table(store: TableStore, spec: TableSpec, source: DataFrame, lo
     try:
         observed = store.write_table(spec.name, source.select(*spec.columns), load_id)
     except Exception as exc:
-        store.mark(load_id, spec.name, "failed", repr(exc)[:2000])
+        store.mark(load_id, spec.name, "failed", repr(exc))
         raise
     store.mark(load_id, spec.name, "complete")
     return {"raw_rows": observed["rows"]}
@@ -190,6 +196,8 @@ def extract_tables(spark: SparkSession, source_dir: str,
 def row_counts(tables: Mapping[str, DataFrame], name_col: str = "table_name",
                count_col: str = "rows") -> DataFrame:
     """One row per table with its row count, as a single job."""
+    if not tables:
+        return SparkSession.getActiveSession().createDataFrame([], f"{name_col} string, {count_col} bigint")
     parts = [df.agg(F.count(F.lit(1)).alias(count_col)).select(
         F.lit(name).alias(name_col), F.col(count_col)) for name, df in tables.items()]
     out = parts[0]
@@ -240,7 +248,7 @@ def preview(df: DataFrame, key: str, rows: int = 3) -> DataFrame:
     """The rows with the smallest keys, with a one-line JSON rendering of each."""
     ranked = top_k(df, [F.col(key).asc_nulls_last()], rows)
     return ranked.select("position", F.col(key).cast("bigint").alias("key_value"),
-                         F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_text"))
+                         F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_text"))
 
 
 # --- exports ------------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file in the ``sql`` folder beside this module reads the
 source tables as views of the same name.  A file may also read the result of
-another file by that file's name (``stg_customers``, ``clinical_risk_profile``);
+another file by that file's name (``stg_customers``);
 :func:`reference_sql` inlines those as common table expressions.  The SQL is
 written from the rules, independently of the Spark plans.
 """

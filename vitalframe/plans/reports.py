@@ -261,25 +261,25 @@ LB_PER_KG = 2.20462
 def suspect_unit_checkups(checkups: DataFrame) -> DataFrame:
     """Checkups whose measures look typed in the wrong unit.
 
-    A height of 58 to 77 "cm" is an adult height in inches; a weight whose BMI
-    is above 50 but falls to 15..45 once read as pounds is likely in pounds.
-    Returns each suspect checkup with its reason and the BMI as recorded and
-    after the unit correction.
+    A height of 58 to 77 "cm" may be an adult height in inches, and a weight in
+    pounds gives a BMI above 50.  A checkup is suspect if correcting the height,
+    the weight or both gives a BMI of 15 to 45; an infant who really measures 72
+    cm is not, since no correction gives a plausible one.  Returns each suspect
+    checkup with its reason and the BMI as recorded and after the correction.
     """
-    h = F.col("height_cm").cast("double")
-    w = F.col("weight_kg").cast("double")
-    bmi = w / F.pow(h / 100.0, 2)
-    inches = (F.col("height_cm") >= INCH_HEIGHT_RANGE[0]) & (F.col("height_cm") <= INCH_HEIGHT_RANGE[1])
-    bmi_lb = (w / LB_PER_KG) / F.pow(h / 100.0, 2)
-    pounds = ~inches & (bmi > 50) & (bmi_lb >= 15) & (bmi_lb <= 45)
-    fixed_h = F.when(inches, h * CM_PER_INCH).otherwise(h)
-    fixed_w = F.when(pounds, w / LB_PER_KG).otherwise(w)
+    h, w = F.col("height_cm").cast("double"), F.col("weight_kg").cast("double")
+    inches = F.col("height_cm").between(*INCH_HEIGHT_RANGE)
+    recorded = w / F.pow(h / 100.0, 2)
+    tall, light = h * CM_PER_INCH, w / LB_PER_KG
+    fixes = [("height_in_inches", inches, w / F.pow(tall / 100.0, 2)),
+             ("height_in_inches_and_weight_in_pounds", inches, light / F.pow(tall / 100.0, 2)),
+             ("weight_in_pounds", ~inches & (recorded > 50), light / F.pow(h / 100.0, 2))]
+    chosen = F.coalesce(*[F.when(applies & bmi.between(15, 45), F.struct(F.lit(reason).alias("reason"), bmi.alias("bmi")))
+                          for reason, applies, bmi in fixes])
     usable = (F.col("height_cm") > 0) & (F.col("weight_kg") > 0)
-    return checkups.where(usable & (inches | pounds)).select(
-        "checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg",
-        F.when(inches, F.lit("height_in_inches")).otherwise(F.lit("weight_in_pounds")).alias("reason"),
-        round2_double(bmi).alias("bmi_as_recorded"),
-        round2_double(fixed_w / F.pow(fixed_h / 100.0, 2)).alias("bmi_corrected"))
+    return checkups.where(usable).withColumn("fix", chosen).where("fix is not null").select(
+        "checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg", F.col("fix.reason").alias("reason"),
+        round2_double(recorded).alias("bmi_as_recorded"), round2_double(F.col("fix.bmi")).alias("bmi_corrected"))
 
 
 DAYS_PER_YEAR = 365.25
@@ -295,7 +295,7 @@ def systolic_trend_per_patient(stg: Staging, min_readings: int = 3, min_span_day
     whose readings span less than ``min_span_days`` (a yearly rate from readings
     minutes apart means nothing), are left out.
     """
-    r = stg.pressure.where(F.col("measurement_time").isNotNull())
+    r = stg.pressure.where(F.col("measurement_time").isNotNull()).dropDuplicates(["reading_id"])
     epoch = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")
     x = F.timestamp_diff("MICROSECOND", epoch, F.col("measurement_time")) / F.lit(86_400e6 * DAYS_PER_YEAR)
     y = F.col("systolic_pressure").cast("double")
@@ -362,9 +362,11 @@ def reading_completeness_per_patient(stg: Staging) -> DataFrame:
 FOLLOW_UP_DAYS = 30
 
 
-def care_gap_after_critical_reading(stg: Staging, days: int = FOLLOW_UP_DAYS) -> DataFrame:
+def care_gap_after_critical_reading(stg: Staging, days: int = FOLLOW_UP_DAYS, as_of=None) -> DataFrame:
     """Critical readings whose patient had no checkup in the following ``days`` days.
 
+    Readings whose ``days`` are not over by the date ``as_of`` (today by default) are left out.
+
     A critical reading is a staged pressure reading at 'Critical' overall risk
     or a staged sodium reading at 'Critical' risk, dated by its checkup.  A
     follow-up is any staged checkup of the same patient dated after it and at
@@ -399,5 +401,6 @@ def care_gap_after_critical_reading(stg: Staging, days: int = FOLLOW_UP_DAYS) ->
     limit = F.col("checkup_date") + F.expr(f"INTERVAL {int(days)} DAYS")
     followed = ((F.col("same_last") > F.col("checkup_date"))
                 | (F.col("next_first") <= limit))
-    return j.where(~F.coalesce(followed, F.lit(False))).select(
+    today = F.lit(as_of).cast("date") if as_of is not None else F.current_date()
+    return j.where(~F.coalesce(followed, F.lit(False)) & (F.to_date(limit) < today)).select(
         "reading_table", "reading_id", "customer_id", "checkup_date", "label")

@@ -30,7 +30,7 @@ def build_models(spark: SparkSession, raw, analytics: TableStore, as_of=None,
     """Publish the six staging views and write both marts, stamped with one run time.
 
     Both marts are written as new versions first and published only when both
-    writes have succeeded, so a failure leaves the previous marts in place.
+    writes have succeeded, in one step, so a failure leaves both previous marts in place.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     stg = Staging(raw, as_of=as_of, run_ts=run_ts)
@@ -54,14 +54,16 @@ def build_models(spark: SparkSession, raw, analytics: TableStore, as_of=None,
         path, observed = analytics.write_version(name, df, load_id)
         written[name] = path
         counts[name] = observed["rows"]
-    for name, path in written.items():
-        analytics.publish(name, path, load_id, {"rows": counts[name]})
+    analytics.publish(written, load_id, {name: counts[name] for name in written})
     return counts
 
 
-def build_marts(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Build the six staging views and both marts; report rows per model."""
-    analytics = TableStore(spark, scratch_dir(spark, "analytics"))
+def build_marts(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Build the six staging views and both marts; report rows per model.
+
+    The marts are stored as tables of ``warehouse``, or of a new folder if none is given.
+    """
+    analytics = TableStore(spark, warehouse or scratch_dir(spark, "analytics"))
     counts = build_models(spark, SourceTables(spark, source_dir), analytics, as_of=as_of)
     return spark.createDataFrame(list(counts.items()), "model_name string, row_count bigint")
 

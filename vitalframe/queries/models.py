@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import marts
 from ..plans.staging import Staging
+from ..session import scratch_dir
+from ..sources.store import TableStore, new_load_id
 from ..sources.tables import SourceTables
 
 
@@ -43,14 +45,21 @@ def stg_sodium_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging(spark, source_dir)["stg_sodium_readings"]
 
 
-def dim_customers(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """One row per patient: lifetime history, engagement, six risk flags, category."""
-    return marts.dim_customers(staging(spark, source_dir, as_of), as_of=as_of)
+def _stored(spark: SparkSession, name: str, mart: DataFrame, warehouse: str | None) -> DataFrame:
+    """Write a mart as a table of the warehouse (a new folder if none is given) and read it back."""
+    store = TableStore(spark, warehouse or scratch_dir(spark, "analytics"))
+    store.write_table(name, mart, new_load_id())
+    return store.read(name, mart.schema)
 
 
-def clinical_risk_profile(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """One row per patient: latest readings, five scores, composite, advice, priority."""
-    return marts.clinical_risk_profile(staging(spark, source_dir, as_of))
+def dim_customers(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """One row per patient: lifetime history, engagement, six risk flags, category; stored as a table."""
+    return _stored(spark, "dim_customers", marts.dim_customers(staging(spark, source_dir, as_of), as_of=as_of), warehouse)
+
+
+def clinical_risk_profile(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """One row per patient: latest readings, five scores, composite, advice, priority; stored as a table."""
+    return _stored(spark, "clinical_risk_profile", marts.clinical_risk_profile(staging(spark, source_dir, as_of)), warehouse)
 
 
 def checkup_metrics(spark: SparkSession, source_dir: str) -> DataFrame:

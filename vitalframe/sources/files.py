@@ -15,7 +15,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FORMATS = ("parquet", "jsonl", "csv")
 
 _JSON_OPTIONS = {"timestampNTZFormat": TIMESTAMP_FORMAT, "dateFormat": "yyyy-MM-dd",
-                 "encoding": "UTF-8"}
+                 "encoding": "UTF-8", "ignoreNullFields": "false"}
 _CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
     "nullValue": "", "ignoreLeadingWhiteSpace": "false",
