@@ -9,6 +9,8 @@ identifiers add few.
 
 from __future__ import annotations
 
+import functools
+import random
 import re
 from collections.abc import Callable, Iterator
 
@@ -21,24 +23,36 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Long strings that hold a digit and a letter.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Long strings that hold a digit and at least four letters, so no dates.
+CANDIDATE = re.compile(
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=(?:[0-9+/_=-]*[A-Za-z]){4})[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(
     r"(?ai)passw|pwd|secret|token|api.?key|private|credential|auth|bearer|access|signature|encrypt|session|\bkey\b")
-#: Words that code and settings around secrets are made of.
-CODE_WORDS = (
-    "import from return class function const let var static public private void string int boolean true false null "
-    "None self this config settings environment export default value name user username host port database url http "
-    "https://www. .com .org .json .yaml localhost 127.0.0.1 version client server request response header "
-    "Authorization: Bearer Content-Type application/json access_key secret_key api_key apikey password passwd token "
-    "session_id user_id client_id client_secret private_key public_key ssh-rsa BEGIN END CERTIFICATE aws_access_key_id "
-    "aws_secret_access_key connection_string abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ 0123456789")
+#: Words that identifiers, settings and paths are made of.
+CODE_WORDS = """
+import from return class function const let var static public private void string int boolean true false null None
+self this config settings environment export default value name user username host port database url http https www
+com org json yaml localhost version client server request response header authorization bearer content type application
+access key secret api password passwd token session id public ssh rsa begin end certificate connection documentation
+chapter section example introduction reference manual guide library module package parameter argument option result
+error message number count index table column record file folder path image picture download upload report summary
+customer account order product category company service project release update manager handler controller component
+template language english german french spanish model information international organization development
+""".split()
+
+
+@functools.cache
+def _identifiers() -> bytes:
+    """A dictionary trained on identifiers joined from the code words."""
+    draw = random.Random(0)
+    samples = [draw.choice("_-./ ").join(draw.choices(CODE_WORDS, k=draw.randrange(2, 8))).encode() for _ in range(2000)]
+    return zstandard.train_dictionary(4096, samples).as_bytes()
 
 
 class Scanner:
     def __init__(self, context: int, min_novelty: float):
-        words = zstandard.ZstdCompressionDict(CODE_WORDS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=words, write_content_size=False)
+        known = zstandard.ZstdCompressionDict(_identifiers())
+        self.compressor = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
         self.context, self.min_novelty = context, min_novelty
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -63,7 +77,7 @@ class Scanner:
         return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)]
 
 
-def secret_spans(context: int = 40, min_novelty: float = 0.7) -> Callable[[Column], Column]:
+def secret_spans(context: int = 40, min_novelty: float = 0.85) -> Callable[[Column], Column]:
     """Function from text to its secrets: kind, start and end in code points, by start.
 
     Kinds ``assign`` (a value of 8 or more characters given to a password, token
