@@ -83,7 +83,9 @@ class Distance:
         each = set(windows)
         if len(self.known) + len(each) > REMEMBERED:
             self.known = {}
-        for w in each - self.known.keys():
+        for w in each:
+            if w in self.known:
+                continue
             b = _wide(w)
             self.known[w] = len(self.ordinary.compress(b)) - len(self.toxic.compress(b))
         return max(map(self.known.__getitem__, each), default=0)
