@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_dir
+from ..session import Scratch
 from . import warc
 from .bpe import bpe_codec
 from .conversations import format_conversations
@@ -67,9 +67,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and describe each page's capture."""
-    archive = scratch_dir(spark, "archive") + "/warc"
+    scratch = Scratch(spark, "archive")
+    archive = f"{scratch.root}/warc"
     warc.write_archives(table(spark, folder, "pages"), archive)
-    captures = warc.assemble_captures(warc.read_records(spark, archive, payloads=False))
+    # Stored, as assembling reads the records several times and the archives should be parsed once.
+    records = scratch.save(warc.read_records(spark, archive, payloads=False), "records")
+    captures = warc.assemble_captures(records)
     fields = F.col("metadata.fields")
     return captures.select(
         fields["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
