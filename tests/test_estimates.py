@@ -55,16 +55,18 @@ def test_model_learns_planted_signal(spark):
 
     from tests.helpers import d, raw
 
-    # made-up patients: fasting glucose is diabetic exactly when BMI is 30 or more
+    # made-up patients: fasting glucose is diabetic one visit after a BMI of 30 or more
     rng = random.Random(1)
     customers, checkups, sugar, pressure, lipids = [], [], [], [], []
     for i in range(1, 601):
         weight = rng.uniform(50, 130)
         customers.append({"customer_id": i, "date_of_birth": dt.date(1960 + i % 40, 1, 1)})
-        checkups.append({"checkup_id": i, "customer_id": i, "height_cm": d(170),
-                         "weight_kg": d(round(weight, 2))})
+        checkups.append({"checkup_id": i, "customer_id": i, "height_cm": d(170), "weight_kg": d(round(weight, 2)),
+                         "checkup_date": dt.datetime(2020, 1, 1)})
+        checkups.append({"checkup_id": 1000 + i, "customer_id": i, "height_cm": d(170), "weight_kg": d(70),
+                         "checkup_date": dt.datetime(2021, 1, 1)})
         bmi = weight / 1.7 ** 2
-        sugar.append({"reading_id": i, "checkup_id": i, "measurement_type": "fasting",
+        sugar.append({"reading_id": i, "checkup_id": 1000 + i, "measurement_type": "fasting",
                       "glucose_level": d(140 if bmi >= 30 else 90)})
         pressure.append({"reading_id": i, "checkup_id": i, "systolic_pressure": rng.randint(100, 160),
                          "diastolic_pressure": rng.randint(60, 100), "heart_rate": 70})
@@ -80,6 +82,23 @@ def test_model_learns_planted_signal(spark):
     assert metrics["test_auc"] > 0.95 and metrics["test_accuracy"] > 0.9
 
 
+def test_model_sees_only_visits_before_the_outcome(spark):
+    import datetime as dt
+
+    from tests.helpers import d, raw
+
+    # made-up visits; glucose is diabetic at 12, and at 31, whose date is unknown
+    dates = {11: 1, 12: 2, 13: 3, 21: 1, 22: 2, 23: 3, 30: 1, 31: None, 41: 1}
+    checkups = [{"checkup_id": c, "customer_id": c // 10, "height_cm": d(170), "weight_kg": d(70),
+                 "checkup_date": day and dt.datetime(2020, 1, day)} for c, day in dates.items()]
+    sugar = [{"reading_id": c, "checkup_id": c, "measurement_type": "fasting",
+              "glucose_level": d(140 if c in (12, 31) else 90)} for c in dates]
+    tables = {"medical_checkups": raw(spark, "medical_checkups", checkups),
+              "blood_sugar_readings": raw(spark, "blood_sugar_readings", sugar)}
+    seen = {r.checkup_id for r in analysis.visits_before_outcome(Staging(tables)).collect()}
+    assert seen == {11, 21, 22}
+
+
 def test_systolic_trend_matches_numpy(spark, sf001):
     import numpy as np
 

@@ -70,3 +70,15 @@ def test_merge_broadcasts_only_the_batch_keys(spark, workdir):
     over = ingest.upsert(target, ingest.dedupe_by_key(batch, CUSTOMERS), "customer_id", 2,
                          broadcast_limit=1)
     assert sorted(r.customer_id for r in over.collect()) == sorted(r.customer_id for r in merged.collect())
+
+
+def test_spread_join_deals_a_frequent_key_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from vitalframe.operators.spread import spread_join
+
+    rows = spark.range(3000).select((F.col("id") % 3 * F.col("id")).alias("k"), "id")
+    per_key = rows.select("k").distinct().withColumn("v", F.col("k") + 1)
+    joined = spread_join(rows, per_key.hint("merge"), "k", ["id"])
+    assert joined.count() == 3000 and joined.where("v != k + 1").count() == 0
+    assert re.search(r"hashpartitioning\(k#\d+L, _slot#\d+", plan(joined))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..functions.common import clean_text, unicode_lower
 from ..operators.components import connected_components
-from .marts import patient_history
+from ..operators.rollup import as_flag
+from ..operators.spread import spread_join
+from ..session import Scratch
 from .staging import Staging
 
 
@@ -47,39 +49,57 @@ FEATURES = ["mean_bmi", "mean_systolic", "mean_diastolic", "mean_total_cholester
             "mean_ldl", "mean_hdl", "mean_triglycerides", "age_years"]
 
 
-def _means_per_patient(readings: DataFrame, stg: Staging, cols: dict[str, str]) -> DataFrame:
+def visits_before_outcome(stg: Staging) -> DataFrame:
+    """Dated checkups from before what the model predicts.
+
+    For patients with diabetes indicators these are the checkups before the
+    first indicator, for others those before their last visit.  A patient with
+    an indicator at an undated checkup has none, as nothing is surely earlier.
+    """
+    indicated = stg.glucose.where("indicates_diabetes").select("checkup_id").distinct().withColumn(
+        "indicated", F.lit(True))
+    visits = (stg.checkups.where("customer_id is not null").select("customer_id", "checkup_id", "checkup_date", "bmi")
+              .join(indicated, "checkup_id", "left").withColumn("indicated", F.coalesce("indicated", F.lit(False))))
+    outcome = visits.groupBy("customer_id").agg(
+        F.when(~F.bool_or(F.col("indicated") & F.col("checkup_date").isNull()), F.coalesce(
+            F.min(F.when(F.col("indicated"), F.col("checkup_date"))), F.max("checkup_date"))).alias("outcome_date"))
+    return spread_join(visits, outcome, "customer_id", ["checkup_id"]).where("checkup_date < outcome_date").select(
+        "customer_id", "checkup_id", "bmi")
+
+
+def _means_per_patient(readings: DataFrame, visits: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Per-patient means of reading columns, summed per checkup before the join."""
     per_checkup = readings.groupBy("checkup_id").agg(
         *[F.sum(F.col(src).cast("double")).alias(f"s_{out}") for out, src in cols.items()],
         *[F.count(src).alias(f"c_{out}") for out, src in cols.items()])
-    joined = per_checkup.join(stg.checkups.select("checkup_id", "customer_id"), "checkup_id")
-    agg = joined.groupBy("customer_id").agg(
-        *[(F.sum(f"s_{o}") / F.sum(f"c_{o}")).alias(o) for o in cols])
-    return agg
+    return per_checkup.join(visits, "checkup_id").groupBy("customer_id").agg(
+        *[F.try_divide(F.sum(f"s_{o}"), F.sum(f"c_{o}")).alias(o) for o in cols])
 
 
 def patient_features(stg: Staging) -> DataFrame:
     """One row per staged patient: model features and the diabetes-indicator label.
 
-    ``screened`` marks patients with at least one staged glucose reading; only
-    they carry a meaningful label.
+    Features come from ``visits_before_outcome`` alone, so that no reading gives
+    the label away.  ``screened`` marks patients with at least one staged glucose
+    reading; only they carry a meaningful label.
     """
-    history = patient_history(stg).select("customer_id", "mean_bmi", "has_diabetes_indicators")
-    bp = _means_per_patient(stg.pressure, stg, {"mean_systolic": "systolic_pressure",
-                                                "mean_diastolic": "diastolic_pressure"})
-    lip = _means_per_patient(stg.cholesterol, stg, {"mean_total_cholesterol": "total_cholesterol",
-                                                    "mean_ldl": "ldl_cholesterol",
-                                                    "mean_hdl": "hdl_cholesterol",
-                                                    "mean_triglycerides": "triglycerides"})
-    screened = (stg.glucose.select("checkup_id").distinct()
-                .join(stg.checkups.select("checkup_id", "customer_id"), "checkup_id")
-                .select("customer_id").distinct().withColumn("screened", F.lit(True)))
+    visits = Scratch(stg.customers.sparkSession, "model-visits").save(visits_before_outcome(stg), "visits")
+    bmi = visits.groupBy("customer_id").agg(F.avg(F.col("bmi").cast("double")).alias("mean_bmi"))
+    bp = _means_per_patient(stg.pressure, visits, {"mean_systolic": "systolic_pressure",
+                                                   "mean_diastolic": "diastolic_pressure"})
+    lip = _means_per_patient(stg.cholesterol, visits, {"mean_total_cholesterol": "total_cholesterol",
+                                                       "mean_ldl": "ldl_cholesterol",
+                                                       "mean_hdl": "hdl_cholesterol",
+                                                       "mean_triglycerides": "triglycerides"})
+    outcome = (stg.glucose.groupBy("checkup_id").agg(F.max(as_flag(F.col("indicates_diabetes"))).alias("label"))
+               .join(stg.checkups.select("checkup_id", "customer_id"), "checkup_id")
+               .groupBy("customer_id").agg(F.max("label").alias("label"), F.lit(True).alias("screened")))
     base = stg.customers.select("customer_id", F.col("age_years").cast("double").alias("age_years"))
-    return (base.join(history, "customer_id", "left").join(bp, "customer_id", "left")
-            .join(lip, "customer_id", "left").join(screened, "customer_id", "left")
+    return (base.join(bmi, "customer_id", "left").join(bp, "customer_id", "left")
+            .join(lip, "customer_id", "left").join(outcome, "customer_id", "left")
             .select("customer_id", *FEATURES,
                     F.coalesce(F.col("screened"), F.lit(False)).alias("screened"),
-                    F.coalesce(F.col("has_diabetes_indicators"), F.lit(0)).cast("double").alias("label")))
+                    F.coalesce(F.col("label"), F.lit(0)).cast("double").alias("label")))
 
 
 def diabetes_indicator_model(stg: Staging, test_fraction: int = 5, seed: int = 7):
@@ -95,7 +115,8 @@ def diabetes_indicator_model(stg: Staging, test_fraction: int = 5, seed: int = 7
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = patient_features(stg)
+    # Stored, as medians, fit, metrics and scores all read it.
+    feats = Scratch(stg.customers.sparkSession, "model-features").save(patient_features(stg), "features")
     bucket = F.pmod(F.xxhash64(F.col("customer_id"), F.lit(seed)), F.lit(test_fraction))
     feats = feats.withColumn(
         "split", F.when(~F.col("screened"), F.lit("unscreened"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.common import as_of_date, month_difference, month_start, round2_double
 from ..functions.glucose import MEASUREMENT_TYPES
+from ..operators.spread import spread_join
 from ..schemas import READING_TABLES
 from .marts import latest_cholesterol_readings
 from .staging import QUALITY_FLAGS, STAGING_FILTERS, Staging
@@ -199,31 +200,25 @@ def approx_glucose_percentiles_by_type(stg: Staging) -> DataFrame:
 def orphan_readings_report(raw, stg: Staging) -> DataFrame:
     """Readings that cannot reach a patient: checkup missing, or filtered out of staging.
 
-    The anti join runs on distinct checkup ids (a checkup-sized set), not on
-    readings; readings then meet only the orphan ids, which are few and are
-    broadcast by adaptive execution when small, so the readings are never
-    shuffled by their (possibly very skewed) checkup id.
+    The checkup ids that readings name are compared with the stored ones first,
+    as a set.  Readings then meet only the orphan ids, spread over several tasks
+    per id, as one checkup can hold a large part of all readings.
     """
-    staged = stg.checkups.select("checkup_id")
-    present = raw["medical_checkups"].select("checkup_id").distinct().withColumn("_present", F.lit(True))
-    parts = []
+    readings = None
     for name in READING_TABLES:
-        r = raw[name].select("reading_id", "checkup_id")
-        ids = r.select("checkup_id").distinct()
-        orphan_ids = (ids.join(staged, "checkup_id", "left_anti")
-                      .join(present, "checkup_id", "left")
-                      .select("checkup_id", F.when(F.col("_present"), F.lit("checkup_filtered"))
-                              .otherwise(F.lit("missing_checkup")).alias("reason")))
-        nulls = r.where(F.col("checkup_id").isNull()).select(
-            "reading_id", F.lit("missing_checkup").alias("reason"))
-        matched = r.join(orphan_ids, "checkup_id", "inner").select("reading_id", "reason")
-        parts.append(matched.unionByName(nulls).select(F.lit(name).alias("table_name"), "reason",
-                                                       "reading_id"))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"),
-                                                F.count_distinct("reading_id").alias("distinct_readings"))
+        part = raw[name].select(F.lit(name).alias("table_name"), "reading_id", "checkup_id")
+        readings = part if readings is None else readings.unionByName(part)
+    known = (raw["medical_checkups"].select("checkup_id", F.lit(False).alias("staged"))
+             .unionByName(stg.checkups.select("checkup_id", F.lit(True).alias("staged")))
+             .groupBy("checkup_id").agg(F.max("staged").alias("staged")))
+    orphans = (readings.select("checkup_id").distinct().join(known, "checkup_id", "left")
+               .where(~F.coalesce("staged", F.lit(False)))
+               .select("checkup_id", F.when(F.col("staged").isNull(), "missing_checkup")
+                       .otherwise("checkup_filtered").alias("reason")))
+    named = spread_join(readings, orphans.where("checkup_id is not null"), "checkup_id", ["reading_id"], "left")
+    return (named.withColumn("reason", F.when(F.col("checkup_id").isNull(), "missing_checkup").otherwise(F.col("reason")))
+            .where("reason is not null").groupBy("table_name", "reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("reading_id").alias("distinct_readings")))
 
 
 LATE_EVENT_TIME = {"medical_checkups": "checkup_date", **{t: "measurement_time" for t in READING_TABLES}}
@@ -343,8 +338,10 @@ def reading_completeness_per_patient(stg: Staging) -> DataFrame:
     latest = visits.groupBy("customer_id").agg(
         F.max(F.struct("checkup_date", "checkup_id", *[has[k].alias(k) for k in KINDS])).alias("last"),
         *[F.max(F.when(has[k], F.struct(F.col("checkup_date").alias("d")))).alias(f"{k}_last") for k in KINDS])
-    later = visits.select("customer_id", "checkup_date").join(
-        latest.select("customer_id", *[F.col(f"{k}_last.d").alias(f"{k}_d") for k in KINDS]), "customer_id")
+    later = spread_join(
+        visits.select("customer_id", "checkup_id", "checkup_date"),
+        latest.select("customer_id", *[F.col(f"{k}_last.d").alias(f"{k}_d") for k in KINDS]),
+        "customer_id", ["checkup_id"])
     counts = later.groupBy("customer_id").agg(*[
         F.when(F.first(F.col(f"{k}_d"), ignorenulls=True).isNotNull(),
                F.count_if(F.col("checkup_date") > F.col(f"{k}_d"))).cast("bigint").alias(f"{k}_checkups_since")
