@@ -1,6 +1,8 @@
 """Physical plan shape: pushed filters, no Python evaluation, no cartesian products,
 and the key-range split of database reads."""
 
+import re
+
 import pytest
 
 from vitalframe.queries import ingest, models, reports
