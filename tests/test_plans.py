@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from vitalframe.plans import marts
 from vitalframe.queries import ingest, models, reports
 from vitalframe.sources.jdbc import key_range_predicates
 
@@ -32,6 +33,12 @@ def test_latest_reading_aggregates_before_shuffle(spark, sf001):
     assert "partial_max" in p
 
 
+def test_latest_readings_are_classified_after_the_reduction(spark, sf001):
+    after, before = plan(marts.clinical_risk_profile(models.staging(spark, sf001))).split("partial_max", 1)
+    for label in ("Very High", "Obesity Class I"):
+        assert label in after and label not in before
+
+
 def test_column_pruning(spark, sf001):
     p = plan(models.latest_checkups(spark, sf001))
     assert "notes" not in p.split("ReadSchema")[1].split("\n")[0]

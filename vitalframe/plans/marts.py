@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import scoring
+from ..functions import body, glucose, lipids, pressure, scoring
+from ..functions import sodium as sodium_rules
 from ..functions.body import average_bmi_category
-from ..functions.common import as_of_date, cached_columns, mean_of_two_place_decimals, round2_double
+from ..functions.common import as_of_date, cached_columns, clean_lower, mean_of_two_place_decimals, round2_double
 from ..operators.latest import latest_per_key
 from ..operators.rollup import as_flag, flags_per_key, flags_per_parent
-from .staging import Staging, run_stamp
+from .staging import STAGING_FILTERS, Staging, run_stamp
 
 HIGH_OR_CRITICAL = ("High", "Critical")
 HIGH_OR_VERY_HIGH = ("High", "Very High")
@@ -161,15 +162,65 @@ def dim_customers_from(customers: DataFrame, history: DataFrame, as_of=None, run
 # --- latest state -------------------------------------------------------------------
 
 
-def _latest_reading_struct(readings: DataFrame, kind: str) -> DataFrame:
-    """Per checkup, the reading with the greatest reading_id, as one struct column."""
-    cols = ["reading_id", *LATEST_COLUMNS[kind]]
-    return readings.select("checkup_id", F.struct(*cols).alias(kind))
+# Source table of each reading kind and the raw measures that decide its classes.
+MEASURES = {
+    "pressure": ("blood_pressure_readings", ["systolic_pressure", "diastolic_pressure", "heart_rate"]),
+    "glucose": ("blood_sugar_readings", ["glucose_level", "measurement_type"]),
+    "cholesterol": ("cholesterol_readings",
+                    ["total_cholesterol", "ldl_cholesterol", "hdl_cholesterol", "triglycerides"]),
+    "sodium": ("sodium_readings", ["sodium_level"]),
+}
+
+
+def _latest_reading_struct(stg: Staging, kind: str) -> DataFrame:
+    """Checkup and raw measures, as one struct column, of every reading that staging keeps."""
+    table, measures = MEASURES[kind]
+    raw = stg.raw[table]
+    return raw.where(STAGING_FILTERS[table](raw)).select(
+        "checkup_id", F.struct("reading_id", *measures).alias(kind))
+
+
+def _reading_classes(kind: str, raw: Column) -> list[Column]:
+    """The ``LATEST_COLUMNS`` of a reading, in order, from the struct of its raw measures."""
+    m = [raw[name] for name in MEASURES[kind][1]]
+    if kind == "pressure":
+        s, d, h = m
+        return [*[v.cast("int") for v in m], pressure.bp_category(s, d), pressure.bp_risk_level(s, d),
+                pressure.overall_cardiovascular_risk(s, d, h)]
+    if kind == "glucose":
+        g, t = m
+        return [g.cast("decimal(6,2)"), clean_lower(t), glucose.glucose_category(g, t), glucose.glucose_risk_level(g, t),
+                glucose.indicates_diabetes(g, t), glucose.indicates_prediabetes(g, t)]
+    if kind == "cholesterol":
+        tc, ldl, hdl, tg = m
+        return [*[v.cast("decimal(6,2)") for v in m], lipids.lipid_ratio(tc, hdl),
+                lipids.cardiovascular_risk_level(ldl, hdl, tg), lipids.treatment_recommendation(ldl, hdl, tg)]
+    n = m[0]
+    return [n.cast("decimal(6,2)"), sodium_rules.sodium_category(n), sodium_rules.clinical_risk_level(n)]
+
+
+def _classified_reading(kind: str) -> Column:
+    """A patient's latest reading with its classes; null if there is none."""
+    k = F.col(kind)
+    classes = zip(LATEST_COLUMNS[kind], _reading_classes(kind, k["r"]), strict=True)
+    return F.when(k.isNotNull(), F.struct(
+        *[k[c].alias(c) for c in ("checkup_date", "reading_id", "checkup_id")],
+        F.struct(*[c.alias(name) for name, c in classes]).alias("r"))).alias(kind)
+
+
+def _classified_checkup() -> Column:
+    """A patient's latest checkup with its BMI classes."""
+    c = F.col("checkup")
+    b = body.bmi_value(c["height_cm"], c["weight_kg"])
+    return F.struct(*[c[name].alias(name) for name in ("checkup_date", "checkup_id", "bmi")],
+                    body.bmi_category(b).alias("bmi_category"),
+                    body.health_risk_level(b).alias("health_risk_level")).alias("checkup")
 
 
 def _patient_visits(checkups: DataFrame) -> DataFrame:
     return checkups.where(F.col("customer_id").isNotNull()).select(
-        "checkup_id", "customer_id", "checkup_date", "bmi", "bmi_category", "health_risk_level")
+        "checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg", "bmi", "bmi_category",
+        "health_risk_level")
 
 
 def latest_readings_per_patient(stg: Staging, kinds=("pressure", "glucose", "cholesterol", "sodium"),
@@ -180,13 +231,12 @@ def latest_readings_per_patient(stg: Staging, kinds=("pressure", "glucose", "cho
     All kinds travel through one per-checkup aggregation, one join to the
     checkups and one per-patient aggregation.  Returns ``customer_id``, a
     ``checkup`` struct and one ``<kind>`` struct per kind (NULL when missing),
-    each reading struct carrying ``checkup_id`` and ``checkup_date``.
+    each reading struct carrying ``checkup_id`` and ``checkup_date``.  Only raw
+    measures are shuffled; classes are worked out on the one row per patient.
     """
-    sources = {"pressure": stg.pressure, "glucose": stg.glucose,
-               "cholesterol": stg.cholesterol, "sodium": stg.sodium}
     parts = []
     for kind in kinds:
-        s = _latest_reading_struct(sources[kind], kind)
+        s = _latest_reading_struct(stg, kind)
         parts.append(s.select("checkup_id", *[
             F.col(kind) if k == kind else F.lit(None).alias(k) for k in kinds]))
     union = parts[0]
@@ -198,13 +248,14 @@ def latest_readings_per_patient(stg: Staging, kinds=("pressure", "glucose", "cho
     joined = visits.join(per_checkup, "checkup_id", how)
     aggs = []
     if with_checkup:
-        aggs.append(F.max(F.struct("checkup_date", "checkup_id", "bmi", "bmi_category",
-                                   "health_risk_level")).alias("checkup"))
+        aggs.append(F.max(F.struct("checkup_date", "checkup_id", "bmi", "height_cm", "weight_kg")).alias("checkup"))
     for k in kinds:
         ranked = F.struct(F.col("checkup_date"), F.col(k)["reading_id"].alias("reading_id"),
                           F.col("checkup_id"), F.col(k).alias("r"))
         aggs.append(F.max(F.when(F.col(k).isNotNull(), ranked)).alias(k))
-    return joined.groupBy("customer_id").agg(*aggs)
+    classes = [_classified_checkup()] if with_checkup else []
+    return joined.groupBy("customer_id").agg(*aggs).select(
+        "customer_id", *classes, *[_classified_reading(k) for k in kinds])
 
 
 def latest_checkups(stg: Staging) -> DataFrame:
