@@ -63,6 +63,29 @@ def test_repeated_passage_stays_once(spark, texts):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_inside_sentences_stay_once(spark):
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    rows, passages = [], []
+    for k in range(40):
+        passage = rng.choices(vocabulary, k=50 + k)
+        if k % 2:
+            passage[20] += "."
+        passages.append(passage)
+        for copy in range(2):
+            around = [rng.choices(vocabulary, k=rng.randrange(30)) for _ in range(2)]
+            rows.append((2 * k + copy, " ".join(around[0] + passage + around[1]), len(around[0]), len(around[1])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, before int, after int")
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    for i, text, before, after in rows:
+        if i % 2 == 0:
+            assert got[i] == text
+        else:
+            w, left = text.split(), got[i].split()
+            assert before + after <= len(left) <= before + after + 14
+            assert left[:before] == w[:before] and left[len(left) - after:] == w[len(w) - after:]
+
+
 def test_archive_round_trip(spark, workdir):
     long, odd = "<p>é</p>" * 30, "WARC/1.1\r\n\r\n" * 20
     rows = [(4, "http://a/\r\nX: y", long), (2, "http://b/", long), (7, None, long), (1, "u", "tiny"), (3, "u", "tiny"),
