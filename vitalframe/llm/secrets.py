@@ -26,6 +26,12 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 #: Long strings that hold a digit and at least four letters, so no dates.
 CANDIDATE = re.compile(
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=(?:[0-9+/_=-]*[A-Za-z]){4})[A-Za-z0-9+/_=-]{16,}")
+#: What joins the pieces of one secret: the dots of a signed token, the line breaks of a key block, also written as \\n.
+JOINT = re.compile(r"\.|\\|[\x20\t]*\r?\n[\x20\t]*")
+#: The last line of a key block, which can be short.
+LAST_LINE = re.compile(r"(?:\\n|[\x20\t]*\r?\n[\x20\t]*)[A-Za-z0-9+/=]+(?=(?:\\n|\s*)-----END)")
+#: Least novelty of a piece beside the others: random base64 text adds about 0.75 there, a list of similar names much less.
+MIN_BESIDE = 0.5
 SENSITIVE = re.compile(
     r"(?ai)passw|pwd|secret|token|api.?key|private|credential|auth|bearer|access|signature|encrypt|session|\bkey\b")
 #: Words that identifiers, settings and paths are made of.
@@ -55,9 +61,14 @@ class Scanner:
         self.compressor = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
         self.context, self.min_novelty = context, min_novelty
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """Compressed bytes that the string adds to its surroundings, per byte of it."""
-        around = text[max(0, start - 4 * self.context):start] + text[end:end + 4 * self.context]
+    def novelty(self, text: str, start: int, end: int, whole: tuple[int, int] | None = None) -> float:
+        """Compressed bytes that the string adds to its surroundings, per byte of it.
+
+        The surroundings are those of ``whole``, if the string is a piece of it: other random pieces
+        would teach the compressor their alphabet.
+        """
+        first, last = whole or (start, end)
+        around = text[max(0, first - 4 * self.context):first] + text[last:last + 4 * self.context]
         base = around.encode("utf-8", "replace")
         string = text[start:end].encode("utf-8", "replace")
         return (len(self.compressor.compress(base + string)) - len(self.compressor.compress(base))) / len(string)
@@ -68,12 +79,24 @@ class Scanner:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
         taken = [(a, b) for a, _, b in found]
+        chains: list[list[tuple[int, int]]] = []
         for m in CANDIDATE.finditer(text):
-            a, b = m.span()
-            if (not any(a < y and x < b for x, y in taken)
-                    and SENSITIVE.search(text, max(0, a - self.context), a)
-                    and self.novelty(text, a, b) >= self.min_novelty):
-                found.append((a, 3, b))
+            if chains and JOINT.fullmatch(text, chains[-1][-1][1], m.start()):
+                chains[-1].append(m.span())
+            else:
+                chains.append([m.span()])
+        for chain in chains:
+            near, done = False, 0
+            whole = chain[0][0], chain[-1][1]
+            for a, b in chain:
+                # A piece shares the sensitive word of the piece before it.
+                near = near or bool(SENSITIVE.search(text, max(0, a - self.context), a))
+                if (near and a >= done and not any(a < y and x < b for x, y in taken)
+                        and self.novelty(text, a, b, whole) >= self.min_novelty
+                        and (len(chain) == 1 or self.novelty(text, a, b) >= MIN_BESIDE)):
+                    rest = LAST_LINE.match(text, b)
+                    done = rest.end() if rest else b
+                    found.append((a, 3, done))
         return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(found)]
 
 
@@ -83,8 +106,8 @@ def secret_spans(context: int = 40, min_novelty: float = 0.85) -> Callable[[Colu
     Kinds ``assign`` (a value of 8 or more characters given to a password, token
     or key), ``access`` (access key ids), ``hex`` (32 or more hexadecimal digits)
     and ``novel`` (other strings of 16 or more characters that follow a sensitive
-    word within ``context`` characters and add at least ``min_novelty`` compressed
-    bytes each).  Null and empty texts have none.
+    word within ``context`` characters, or continue such a string after a dot or
+    line break, and add at least ``min_novelty`` compressed bytes each).  Null and empty texts have none.
     """
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
