@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from ..session import Scratch
 from . import warc
 from .bpe import bpe_codec
+from .codes import code_vectors
 from .conversations import format_conversations
 from .jaccard import similarity_classes
 from .likelihood import quality_rules
 from .neighbours import fit_neighbour_vote
 from .overlap import fit_overlap
+from .repair import repair_conversations
 from .secrets import KINDS, secret_spans
 from .sentences import remove_repeated_passages
+from .simhash import near_duplicates
 from .toxicity import fit_toxicity
 
 
@@ -117,3 +120,20 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation that no longer one contains, in chat markup."""
     return format_conversations(table(spark, folder, "conversations"))
+
+
+def repair_report(log: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a digest of the repaired turns."""
+    repaired = repair_conversations(log, conversations)
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("turns")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group that it is linked to."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every embedding with its error."""
+    return code_vectors(table(spark, folder, "embeddings"))
