@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import raw, ts
 from vitalframe.plans import ingest
-from vitalframe.schemas import CUSTOMERS, MEDICAL_CHECKUPS
+from vitalframe.schemas import CUSTOMERS, MEDICAL_CHECKUPS, SOURCE_TABLES
 from vitalframe.sources.store import TableStore, new_load_id
 
 
@@ -230,3 +230,40 @@ def test_marts_are_stored_by_name(spark, sf001, workdir):
     stored = TableStore(spark, workdir)
     assert stored.tables() == ["clinical_risk_profile", "dim_customers"]
     assert stored.read("dim_customers").count() == rows
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, store):
+    spec = SOURCE_TABLES["customers"]
+    ingest.merge_table(store, spec, raw(spark, "customers", [cust(i, "a") for i in range(200)]), "first")
+    before = store.buckets("customers")
+    m = ingest.merge_table(store, spec, raw(spark, "customers", [cust(7, "b")]), "second")
+    after = store.buckets("customers")
+    assert sum(a != b for a, b in zip(before, after, strict=True)) == 1 < len(before)
+    assert m == {"rows_received": 1, "keys_inserted": 0, "keys_updated": 1, "rows_after": 200}
+    assert {r.customer_id: r.first_name for r in store.read("customers").collect()} == {i: "b" if i == 7 else "a" for i in range(200)}
+    assert store.read("customers").columns == spec.columns
+    nothing = ingest.merge_table(store, spec, raw(spark, "customers", []), "third")
+    assert nothing["rows_after"] == 200 and store.buckets("customers") == after
+
+
+def test_buckets_are_cut_anew_when_they_grow(spark, store, monkeypatch):
+    monkeypatch.setattr(ingest, "BUCKET_ROWS", 10)
+    spec = SOURCE_TABLES["customers"]
+    for last in (40, 60, 600):
+        ingest.merge_table(store, spec, raw(spark, "customers", [cust(k, "a") for k in range(30, last)]), f"l{last}")
+        assert len(store.buckets("customers")) == (8 if last < 600 else 60)
+    assert store.read("customers").count() == 570
+
+
+def test_removal_of_old_versions(spark, store):
+    spec = SOURCE_TABLES["customers"]
+    earlier = TableStore(spark, store.root)
+    ingest.merge_table(earlier, spec, raw(spark, "customers", [cust(i, "a") for i in range(50)]), "earlier")
+    kept = [b for b in earlier.buckets("customers") if b]
+    for name in "bcd":
+        ingest.merge_table(store, spec, raw(spark, "customers", [cust(7, name)]), name)
+    written = set(store._written)
+    store.remove_superseded(keep=1)
+    assert len(written) == 3 and sum(store.fs.exists(p) for p in written) == 1
+    assert all(store.fs.exists(p) for p in kept)  # other runs' files are not this object's to delete
+    assert store.read("customers").count() == 50

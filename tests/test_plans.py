@@ -66,19 +66,17 @@ def test_raw_check_report_needs_no_join_of_tables(spark, sf001):
         assert p.count(f"{name}.parquet") == 1, name
 
 
-def test_merge_broadcasts_only_the_batch_keys(spark, workdir):
+def test_merge_does_not_shuffle_the_stored_table_for_a_small_batch(spark, workdir):
     from tests.helpers import raw
     from vitalframe.plans import ingest
     from vitalframe.schemas import CUSTOMERS
+    from vitalframe.session import Scratch
 
     target = raw(spark, "customers", [{"customer_id": i} for i in range(100)])
     batch = raw(spark, "customers", [{"customer_id": 5}, {"customer_id": 500}])
-    merged = ingest.upsert(target, ingest.dedupe_by_key(batch, CUSTOMERS), "customer_id", 2)
-    p = plan(merged)
+    latest = Scratch(spark, "test").save(ingest.dedupe_by_key(batch, CUSTOMERS), "latest")
+    p = plan(ingest.upsert(target, latest, ["customer_id"]))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-    over = ingest.upsert(target, ingest.dedupe_by_key(batch, CUSTOMERS), "customer_id", 2,
-                         broadcast_limit=1)
-    assert sorted(r.customer_id for r in over.collect()) == sorted(r.customer_id for r in merged.collect())
 
 
 def test_spread_join_deals_a_frequent_key_over_tasks(spark):

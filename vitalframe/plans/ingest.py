@@ -1,30 +1,30 @@
 """Extract and load: keyed merge, full refresh, cursor loads, exports, samples.
 
 Merges run against the versioned :class:`~vitalframe.sources.store.TableStore`:
-the merged table is written as a new version and published only after the
+the buckets that a batch touches are written anew and published only after the
 write succeeds, so a failed or stopped load leaves the stored table intact.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.latest import latest_per_key
 from ..schemas import SOURCE_TABLES, TableSpec
-from ..session import checkpoint_root
+from ..session import Scratch
 from ..sources.files import write_export
 from ..sources.store import StaleVersion, TableStore, new_load_id
 from ..sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Largest number of batch keys shipped to every task as a broadcast; beyond it
-# the merge shuffles the stored table on the key instead.
-BROADCAST_KEY_LIMIT = 5_000_000
+# A merge cuts a table into buckets of about this many rows, and into at least
+# so many buckets; it cuts anew once they hold four times as many.
+BUCKET_ROWS, LEAST_BUCKETS = 2_000_000, 8
 
 
 class LoadError(RuntimeError):
@@ -46,36 +46,64 @@ def dedupe_by_key(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return picked.select(*spec.columns)
 
 
-def bounded_broadcast(df: DataFrame, rows: int, limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its counted size is under the limit."""
-    return F.broadcast(df) if rows <= limit else df
-
-
-def upsert(target: DataFrame, batch_latest: DataFrame, key: str, batch_keys: int,
-           broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def upsert(target: DataFrame, batch_latest: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key is absent from the batch, plus every batch row.
 
-    Adds ``_origin`` ('kept', 'updated' or 'inserted').  With a small batch the
-    key set is broadcast, so the stored table is streamed without a shuffle.
+    Adds ``_origin`` ('kept', 'updated' or 'inserted').
     """
-    keys = bounded_broadcast(batch_latest.select(key), batch_keys, broadcast_limit)
-    kept = target.join(keys, key, "left_anti").withColumn("_origin", F.lit("kept"))
-    stored = target.select(key).join(keys, key, "left_semi").dropDuplicates([key])
-    stored = bounded_broadcast(stored.withColumn("_stored", F.lit(True)), batch_keys,
-                               broadcast_limit)
-    incoming = batch_latest.join(stored, key, "left").select(
+    batch_keys = batch_latest.select(*keys)
+    kept = target.join(batch_keys, keys, "left_anti").withColumn("_origin", F.lit("kept"))
+    stored = target.select(*keys).join(batch_keys, keys, "left_semi").distinct().withColumn("_stored", F.lit(True))
+    incoming = batch_latest.join(stored, keys, "left").select(
         *batch_latest.columns,
         F.when(F.col("_stored"), F.lit("updated")).otherwise(F.lit("inserted")).alias("_origin"))
     return kept.unionByName(incoming)
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+# --- loads into the store -----------------------------------------------------------
 
 
-# --- loads into the store -----------------------------------------------------------
+def replace_rows(store: TableStore, name: str, latest: DataFrame, keys: list[str], load_id: str,
+                 combine: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = upsert) -> dict:
+    """Put the rows of ``latest`` in place of the stored rows with the same keys, and publish.
+
+    The table is kept in buckets by key, and only buckets that get a row are
+    read and written.  ``latest`` should be stored, as it is read several times.
+    ``combine`` makes the new rows of those buckets from the stored ones, the
+    latest ones and the keys; it says in ``_origin`` where each row comes from.
+    Returns ``keys_inserted``, ``keys_updated`` and ``rows_after``.
+    """
+    n = latest.count()
+    if not n and not store.exists(name):
+        store.write_table(name, latest, load_id)
+    while True:
+        base, buckets = store.current_path(name), store.buckets(name)
+        stored = store.read(name, latest.schema)
+        rows = stored.count()
+        if not n:
+            return {"keys_inserted": 0, "keys_updated": 0, "rows_after": rows}
+        if buckets is None or rows + n > 4 * BUCKET_ROWS * len(buckets):
+            buckets = [None] * max(LEAST_BUCKETS, (rows + n) // BUCKET_ROWS)
+            untouched = 0
+        else:
+            number = F.pmod(F.xxhash64(*keys), F.lit(len(buckets)))
+            touched = [r.b for r in latest.select(number.alias("b")).distinct().collect()]
+            stored = store.read(name, latest.schema, touched)
+            untouched = rows - stored.count()
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(len(buckets)))
+        path, written = store.write_version(
+            name, combine(stored, latest, keys).repartition(bucket), load_id,
+            metrics={"keys_inserted": F.count_if(F.col("_origin") == "inserted"),
+                     "keys_updated": F.count_if(F.col("_origin") == "updated")},
+            drop_after=("_origin",), bucket=bucket)
+        for number, folder in store.written_buckets(path).items():
+            buckets[number] = folder
+        total = untouched + written["rows"]
+        try:
+            store.publish({name: path}, load_id, {name: total}, base={name: base}, buckets={name: buckets})
+            return {"keys_inserted": written["keys_inserted"], "keys_updated": written["keys_updated"], "rows_after": total}
+        except StaleVersion:
+            log.info("%s changed during the merge; merging again from its new version", name)
 
 
 def merge_table(store: TableStore, spec: TableSpec, batch: DataFrame, load_id: str,
@@ -88,29 +116,15 @@ def merge_table(store: TableStore, spec: TableSpec, batch: DataFrame, load_id: s
     name = name or spec.name
     store.mark(load_id, name, "started")
     try:
-        received = batch.count()
-        latest = _materialize(dedupe_by_key(batch, spec))
-        n_keys = latest.count()
-        observed = None
-        while observed is None:
-            base = store.current_path(name)
-            merged = upsert(store.read(name, spec.schema), latest, spec.primary_key, n_keys)
-            path, written = store.write_version(
-                name, merged, load_id,
-                metrics={"keys_inserted": F.count_if(F.col("_origin") == "inserted"),
-                         "keys_updated": F.count_if(F.col("_origin") == "updated")},
-                drop_after=("_origin",))
-            try:
-                store.publish({name: path}, load_id, {name: written["rows"]}, base={name: base})
-                observed = written
-            except StaleVersion:
-                log.info("%s changed during the merge; merging again from its new version", name)
+        scratch = Scratch(store.spark, "merge")
+        latest = scratch.save(dedupe_by_key(batch, spec), "latest")
+        result = {"rows_received": batch.count(), **replace_rows(store, name, latest, [spec.primary_key], load_id)}
+        scratch.drop("latest")
     except Exception as exc:
         store.mark(load_id, name, "failed", repr(exc))
         raise
     store.mark(load_id, name, "complete")
-    return {"rows_received": received, "keys_inserted": observed["keys_inserted"],
-            "keys_updated": observed["keys_updated"], "rows_after": observed["rows"]}
+    return result
 
 
 def resume_merge(store: TableStore, spec: TableSpec, batch: DataFrame, load_id: str | None = None) -> dict:

@@ -172,12 +172,12 @@ MEASURES = {
 }
 
 
-def _latest_reading_struct(stg: Staging, kind: str) -> DataFrame:
-    """Checkup and raw measures, as one struct column, of every reading that staging keeps."""
+def reading_measures(stg: Staging, kind: str, *columns: str) -> DataFrame:
+    """Checkup and raw measures, as one struct column, of every reading that staging keeps; then ``columns``."""
     table, measures = MEASURES[kind]
     raw = stg.raw[table]
     return raw.where(STAGING_FILTERS[table](raw)).select(
-        "checkup_id", F.struct("reading_id", *measures).alias(kind))
+        "checkup_id", F.struct("reading_id", *measures).alias(kind), *columns)
 
 
 def _reading_classes(kind: str, raw: Column) -> list[Column]:
@@ -217,7 +217,12 @@ def _classified_checkup() -> Column:
                     body.health_risk_level(b).alias("health_risk_level")).alias("checkup")
 
 
-def _patient_visits(checkups: DataFrame) -> DataFrame:
+def latest_classes() -> list[Column]:
+    """Columns ``checkup`` and ``<kind>`` with their classes in place of raw measures."""
+    return [_classified_checkup(), *[_classified_reading(k) for k in KINDS]]
+
+
+def patient_visits(checkups: DataFrame) -> DataFrame:
     return checkups.where(F.col("customer_id").isNotNull()).select(
         "checkup_id", "customer_id", "checkup_date", "height_cm", "weight_kg", "bmi", "bmi_category",
         "health_risk_level")
@@ -236,14 +241,14 @@ def latest_readings_per_patient(stg: Staging, kinds=("pressure", "glucose", "cho
     """
     parts = []
     for kind in kinds:
-        s = _latest_reading_struct(stg, kind)
+        s = reading_measures(stg, kind)
         parts.append(s.select("checkup_id", *[
             F.col(kind) if k == kind else F.lit(None).alias(k) for k in kinds]))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
     per_checkup = union.groupBy("checkup_id").agg(*[F.max(k).alias(k) for k in kinds])
-    visits = _patient_visits(stg.checkups)
+    visits = patient_visits(stg.checkups)
     how = "left" if with_checkup else "inner"
     joined = visits.join(per_checkup, "checkup_id", how)
     aggs = []
@@ -259,7 +264,7 @@ def latest_readings_per_patient(stg: Staging, kinds=("pressure", "glucose", "cho
 
 
 def latest_checkups(stg: Staging) -> DataFrame:
-    visits = _patient_visits(stg.checkups)
+    visits = patient_visits(stg.checkups)
     return latest_per_key(visits, ["customer_id"], ["checkup_date", "checkup_id"],
                           ["bmi", "bmi_category", "health_risk_level"]).select(
         "customer_id", "checkup_id", "checkup_date", "bmi", "bmi_category", "health_risk_level")
@@ -363,7 +368,7 @@ def clinical_risk_profile_from(customers: DataFrame, latest: DataFrame, run_ts=N
 def patient_summary(stg: Staging) -> DataFrame:
     """Everything both marts need per patient, from one pass over the readings.
 
-    Each reading contributes its lifetime flags and its latest-reading struct to
+    Each reading contributes its lifetime flags and its raw measures to
     a single per-checkup aggregation; one join to the checkups and one
     per-patient aggregation then give the history columns of ``dim_customers``
     and the latest structs of ``clinical_risk_profile``.  Building both marts
@@ -371,42 +376,44 @@ def patient_summary(stg: Staging) -> DataFrame:
     """
     flag_sets = {"pressure": PRESSURE_FLAGS, "glucose": GLUCOSE_FLAGS,
                  "cholesterol": CHOLESTEROL_FLAGS, "sodium": {}}
-    sources = {"pressure": stg.pressure, "glucose": stg.glucose,
-               "cholesterol": stg.cholesterol, "sodium": stg.sodium}
     names = [n for flags in flag_sets.values() for n in flags]
     parts = []
     for kind in KINDS:
         conds = _conditions(flag_sets[kind])
-        r = sources[kind]
-        struct = F.struct(*[F.col(c) for c in ["reading_id", *LATEST_COLUMNS[kind]]])
-        parts.append(r.select(
-            "checkup_id",
-            *[as_flag(conds[n]).alias(n) if n in conds else F.lit(None).cast("int").alias(n)
-              for n in names],
-            *[struct.alias(k) if k == kind else F.lit(None).alias(k) for k in KINDS]))
+        classes = zip(LATEST_COLUMNS[kind], _reading_classes(kind, F.col(kind)), strict=True)
+        r = reading_measures(stg, kind).select("checkup_id", kind, *[c.alias(n) for n, c in classes])
+        parts.append(r.select("checkup_id", kind, *[as_flag(c).alias(n) for n, c in conds.items()]))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
     per_checkup = union.groupBy("checkup_id").agg(*[F.max(n).alias(n) for n in names],
                                                   *[F.max(k).alias(k) for k in KINDS])
-    visits = _patient_visits(stg.checkups)
-    joined = visits.join(per_checkup, "checkup_id", "left")
+    joined = patient_visits(stg.checkups).join(per_checkup, "checkup_id", "left")
     latest = []
     for k in KINDS:
         ranked = F.struct(F.col("checkup_date"), F.col(k)["reading_id"].alias("reading_id"),
                           F.col("checkup_id"), F.col(k).alias("r"))
         latest.append(F.max(F.when(F.col(k).isNotNull(), ranked)).alias(k))
+    history = {
+        "total_checkups": F.count(F.lit(1)),
+        "first_checkup_date": F.min("checkup_date"),
+        "latest_checkup_date": F.max("checkup_date"),
+        "mean_bmi": mean_of_two_place_decimals(F.sum("bmi"), F.count("bmi")),
+        "has_high_health_risk": F.max(as_flag(F.col("health_risk_level") == "High")).cast("int"),
+        **{n: F.coalesce(F.max(n), F.lit(0)).cast("int") for n in names},
+    }
     return joined.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("total_checkups"),
-        F.min("checkup_date").alias("first_checkup_date"),
-        F.max("checkup_date").alias("latest_checkup_date"),
-        mean_of_two_place_decimals(F.sum("bmi"), F.count("bmi")).alias("mean_bmi"),
-        F.max(as_flag(F.col("health_risk_level") == "High")).cast("int").alias("has_high_health_risk"),
-        *[F.coalesce(F.max(n), F.lit(0)).cast("int").alias(n) for n in names],
-        F.max(F.struct("checkup_date", "checkup_id", "bmi", "bmi_category",
-                       "health_risk_level")).alias("checkup"),
-        *latest,
-    )
+        *[c.alias(n) for n, c in history.items()],
+        F.max(F.struct("checkup_date", "checkup_id", "bmi", "height_cm", "weight_kg")).alias("checkup"),
+        *latest).select("customer_id", *history, *latest_classes())
+
+
+def care_priority_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Patients whose care priority differs between two risk profiles, or who are new in the second."""
+    old = before.select("customer_id", F.col("care_priority").alias("old_priority"), F.col("composite_risk_score").alias("old_score"))
+    new = after.select("customer_id", F.col("care_priority").alias("new_priority"), F.col("composite_risk_score").alias("new_score"))
+    return new.join(old, "customer_id", "left").where(~F.col("old_priority").eqNullSafe(F.col("new_priority"))).select(
+        "customer_id", "old_priority", "new_priority", "old_score", "new_score")
 
 
 # --- history views ------------------------------------------------------------------

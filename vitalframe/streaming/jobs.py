@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.common import month_start
-from ..plans.ingest import dedupe_by_key
+from ..plans.ingest import dedupe_by_key, merge_table, replace_rows
 from ..plans.marts import LATEST_COLUMNS
 from ..plans.staging import stg_blood_pressure_readings, stg_sodium_readings
 from ..schemas import TableSpec
+from ..session import Scratch
 from ..sources.store import TableStore, new_load_id
 
 
@@ -106,17 +107,18 @@ def upsert_batches(store: TableStore, spec: TableSpec, versions_table: str) -> C
     split or ordered.  Re-running a batch finds nothing greater and changes
     nothing.
     """
-    from ..plans.ingest import merge_table
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
         latest = dedupe_by_key(batch, spec)
         seen = store.read(versions_table, spec.schema)
-        winners = _beats(latest, seen, spec).checkpoint(eager=True)
-        if winners.limit(1).count() == 0:
+        scratch = Scratch(batch.sparkSession, "micro-batch")
+        winners = scratch.save(_beats(latest, seen, spec), "winners")
+        if winners.isEmpty():
             return
         load_id = f"{new_load_id()}-epoch{epoch_id}"
         merge_table(store, spec, winners, load_id)
         merge_table(store, spec, winners, load_id, name=versions_table)
+        scratch.drop("winners")
+        store.remove_superseded()
 
     return apply
 
@@ -145,10 +147,10 @@ def replace_by_key(store: TableStore, table: str, keys: list[str], schema) -> Ca
     """A ``foreachBatch`` function replacing stored rows by key with each batch's rows."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        current = store.read(table, schema)
-        b = batch.checkpoint(eager=True)
-        merged = current.join(b.select(*keys), keys, "left_anti").unionByName(b)
-        store.write_table(table, merged, f"{new_load_id()}-epoch{epoch_id}")
+        scratch = Scratch(batch.sparkSession, "micro-batch")
+        replace_rows(store, table, scratch.save(batch.select(*schema.names), "rows"), keys, f"{new_load_id()}-epoch{epoch_id}")
+        scratch.drop("rows")
+        store.remove_superseded()
 
     return apply
 
