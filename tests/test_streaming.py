@@ -5,8 +5,9 @@ from collections import Counter
 
 from vitalframe.plans import ingest, marts
 from vitalframe.plans.staging import Staging, stg_blood_pressure_readings
+from vitalframe.queries import ingest as ingest_jobs
 from vitalframe.queries import streams
-from vitalframe.schemas import CUSTOMERS
+from vitalframe.schemas import CUSTOMERS, READING_TABLES
 from vitalframe.sources.tables import SourceTables, read_table
 
 
@@ -124,3 +125,21 @@ def test_latest_bp_is_order_free(spark, sf001, workdir):
                                              max_files_per_trigger=1)
     expected = marts.latest_bp_readings(Staging(SourceTables(spark, sf001)))
     assert multiset(out) == multiset(expected.select(*out.columns))
+
+
+def test_readings_wait_for_their_visit(spark, sf001, odd_dir, workdir):
+    """Readings before visits, visits first, and mixed, with a restart between the arrivals."""
+    visits, readings = ["medical_checkups", "medical_checkups_batch"], list(READING_TABLES)
+    for i, (folder, order) in enumerate(((sf001, [readings, visits]), (odd_dir, [visits[1:], readings[:2], visits[:1], readings[2:]]))):
+        merged = {r.checkup_id: (r.customer_id, r.checkup_date) for r in ingest_jobs.merge_checkups_batch(spark, folder).collect()}
+        want = {(t, r.reading_id, r.checkup_id, *merged[r.checkup_id])
+                for t in readings for r in read_table(spark, folder, t).collect() if r.checkup_id in merged}
+        src, work = os.path.join(workdir, f"src{i}"), os.path.join(workdir, f"job{i}")
+        for name in visits + readings:
+            os.makedirs(os.path.join(src, f"{name}.parquet"))
+        for tables in order:
+            for name in tables:
+                read_table(spark, folder, name).write.mode("append").parquet(os.path.join(src, f"{name}.parquet"))
+            out = streams.stream_attach_readings_to_visits(spark, src, work_dir=work)
+        rows = out.collect()
+        assert {tuple(r) for r in rows} == want and len(rows) == len(want)

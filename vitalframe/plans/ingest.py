@@ -8,10 +8,12 @@ write succeeds, so a failed or stopped load leaves the stored table intact.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.latest import latest_per_key
 from ..schemas import SOURCE_TABLES, TableSpec
@@ -63,6 +65,18 @@ def upsert(target: DataFrame, batch_latest: DataFrame, keys: list[str]) -> DataF
 # --- loads into the store -----------------------------------------------------------
 
 
+def bucket_number(keys: list[str], buckets: list) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(len(buckets)))
+
+
+def stored_rows(store: TableStore, name: str, schema: T.StructType, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The buckets of a stored table that may hold a key of ``wanted``; all of it if it has no buckets."""
+    buckets = store.buckets(name)
+    if buckets is None:
+        return store.read(name, schema)
+    return store.read(name, schema, [r.b for r in wanted.select(bucket_number(keys, buckets).alias("b")).distinct().collect()])
+
+
 def replace_rows(store: TableStore, name: str, latest: DataFrame, keys: list[str], load_id: str,
                  combine: Callable[[DataFrame, DataFrame, list[str]], DataFrame] = upsert) -> dict:
     """Put the rows of ``latest`` in place of the stored rows with the same keys, and publish.
@@ -86,11 +100,9 @@ def replace_rows(store: TableStore, name: str, latest: DataFrame, keys: list[str
             buckets = [None] * max(LEAST_BUCKETS, (rows + n) // BUCKET_ROWS)
             untouched = 0
         else:
-            number = F.pmod(F.xxhash64(*keys), F.lit(len(buckets)))
-            touched = [r.b for r in latest.select(number.alias("b")).distinct().collect()]
-            stored = store.read(name, latest.schema, touched)
+            stored = stored_rows(store, name, latest.schema, latest, keys)
             untouched = rows - stored.count()
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(len(buckets)))
+        bucket = bucket_number(keys, buckets)
         path, written = store.write_version(
             name, combine(stored, latest, keys).repartition(bucket), load_id,
             metrics={"keys_inserted": F.count_if(F.col("_origin") == "inserted"),
@@ -248,6 +260,54 @@ def extract_with_options(df: DataFrame, spec: TableSpec, predicate: str | Column
     return out
 
 
+@dataclass(frozen=True)
+class ExtractOptions:
+    """What one table's extract keeps, in which order, and how many rows of it.
+
+    ``order`` lists columns, each perhaps followed by ``desc``; NULLs come last.
+    """
+
+    predicate: str | Column | None = None
+    order: Sequence[str] = ()
+    limit: int | None = None
+
+
+def total_order(spec: TableSpec, order: Sequence[str] = (), backwards: bool = False) -> list[Column]:
+    """Sort columns that order whole rows: ``order`` (or the cursor), then the key, then the other columns."""
+    given = dict((*o.split(), "asc")[:2] for o in order or [spec.cursor])
+    columns = given | {c: "asc" for c in (spec.primary_key, *spec.non_key_columns) if c not in given}
+    if backwards:
+        return [F.col(c).desc_nulls_first() if way == "asc" else F.col(c).asc_nulls_first() for c, way in columns.items()]
+    return [F.col(c).asc_nulls_last() if way == "asc" else F.col(c).desc_nulls_last() for c, way in columns.items()]
+
+
+def extract_all(store: TableStore, tables: Mapping[str, DataFrame], options: Mapping[str, ExtractOptions],
+                load_id: str) -> list[tuple[str, int, int | None, int | None]]:
+    """Store every table's extract in its order; returns name, rows, first and last key.
+
+    Options for a name that is not extracted are reported and have no effect.
+    The rows are sorted by ranges that follow each other from task to task, and
+    each task writes a file, so no task gathers a table, only what a limit
+    leaves.  The order of the files is the order of the extract.  All extracts
+    are published in one step.
+    """
+    for name in options.keys() - tables.keys():
+        log.warning("options for %r have no effect: it is not extracted", name)
+    paths, out = {}, []
+    for name, df in tables.items():
+        spec, chosen = SOURCE_TABLES[name], options.get(name, ExtractOptions())
+        rows = apply_filter(df, chosen.predicate).select(*spec.columns).orderBy(*total_order(spec, chosen.order))
+        if chosen.limit is not None:
+            rows = rows.limit(chosen.limit)
+        paths[f"extract_{name}"], written = store.write_version(f"extract_{name}", rows, load_id)
+        stored = store.spark.read.schema(spec.schema).parquet(paths[f"extract_{name}"])
+        ends = [stored.orderBy(*total_order(spec, chosen.order, backwards)).select(spec.primary_key).first()
+                for backwards in (False, True)]
+        out.append((name, written["rows"], *[e and e[0] for e in ends]))
+    store.publish(paths, load_id, {f"extract_{name}": rows for name, rows, *_ in out})
+    return out
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first k rows by ``order`` with a 1-based ``position``.
 

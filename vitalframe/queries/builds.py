@@ -10,9 +10,10 @@ from ..plans import ingest, marts, quality
 from ..plans.check_catalog import ALL_CHECKS
 from ..plans.staging import STAGING_BUILDERS, Staging
 from ..schemas import SOURCE_TABLES
-from ..session import checkpoint_root, scratch_dir
+from ..session import checkpoint_root
 from ..sources.store import TableStore, new_load_id
 from ..sources.tables import SourceTables
+from .ingest import BATCHES, extract_merge_all, merge_batch, open_warehouse
 
 
 class StoreTables:
@@ -31,6 +32,8 @@ def build_models(spark: SparkSession, raw, analytics: TableStore, as_of=None,
 
     Both marts are written as new versions first and published only when both
     writes have succeeded, in one step, so a failure leaves both previous marts in place.
+    If there was a risk profile before, ``care_priority_changes`` is stored with
+    them: the patients whose care priority is not what it was in that profile.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     stg = Staging(raw, as_of=as_of, run_ts=run_ts)
@@ -54,7 +57,12 @@ def build_models(spark: SparkSession, raw, analytics: TableStore, as_of=None,
         path, observed = analytics.write_version(name, df, load_id)
         written[name] = path
         counts[name] = observed["rows"]
-    analytics.publish(written, load_id, {name: counts[name] for name in written})
+    base = {name: analytics.current_path(name) for name in models}
+    if base["clinical_risk_profile"]:
+        after = spark.read.parquet(written["clinical_risk_profile"])
+        changes = marts.care_priority_changes(analytics.read("clinical_risk_profile", after.schema), after)
+        written["care_priority_changes"], _ = analytics.write_version("care_priority_changes", changes, load_id)
+    analytics.publish(written, load_id, {name: counts.get(name) for name in written}, base=base)
     return counts
 
 
@@ -63,33 +71,47 @@ def build_marts(spark: SparkSession, source_dir: str, as_of=None, warehouse: str
 
     The marts are stored as tables of ``warehouse``, or of a new folder if none is given.
     """
-    analytics = TableStore(spark, warehouse or scratch_dir(spark, "analytics"))
+    analytics = open_warehouse(spark, warehouse)
     counts = build_models(spark, SourceTables(spark, source_dir), analytics, as_of=as_of)
     return spark.createDataFrame(list(counts.items()), "model_name string, row_count bigint")
 
 
-def load_build_validate(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+def care_priority_changes_after_load(spark: SparkSession, source_dir: str, as_of=None,
+                                     warehouse: str | None = None) -> DataFrame:
+    """Load the change batches, rebuild the marts, and list patients whose care priority changed.
+
+    A ``warehouse`` without marts is filled from the source tables first.  The
+    changes are those since its previous build, so the same batches loaded again
+    give none.  If a load or build fails, the previous marts stay.
+    """
+    store = open_warehouse(spark, warehouse)
+    if not store.exists("clinical_risk_profile"):
+        extract_merge_all(spark, source_dir, store)
+        build_models(spark, StoreTables(store), store, as_of=as_of)
+    for table in BATCHES:
+        merge_batch(spark, source_dir, table, store)
+    build_models(spark, StoreTables(store), store, as_of=as_of)
+    return store.read("care_priority_changes")
+
+
+def load_build_validate(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Merge the change batches, rebuild staging and marts, and run all 199 checks.
 
     The report is stored as a table; failing checks are reported, not raised.
     """
-    root = scratch_dir(spark, "warehouse")
-    raw_store = TableStore(spark, f"{root}/raw")
-    analytics = TableStore(spark, f"{root}/analytics")
-    source = SourceTables(spark, source_dir)
-    load_id = new_load_id()
+    store = open_warehouse(spark, warehouse)
     for name, spec in SOURCE_TABLES.items():
-        ingest.full_refresh_table(raw_store, spec, source[name], load_id)
-    for table, batch in (("customers", "customers_batch"),
-                         ("medical_checkups", "medical_checkups_batch")):
-        ingest.merge_table(raw_store, SOURCE_TABLES[table], source[batch], new_load_id())
-    raw = StoreTables(raw_store)
-    build_models(spark, raw, analytics, as_of=as_of)
+        if not store.exists(name):
+            ingest.full_refresh_table(store, spec, SourceTables(spark, source_dir)[name], new_load_id())
+    for table in BATCHES:
+        merge_batch(spark, source_dir, table, store)
+    raw = StoreTables(store)
+    build_models(spark, raw, store, as_of=as_of)
     stg = Staging(raw, as_of=as_of)
     tables = {n: raw[n] for n in SOURCE_TABLES}
     tables.update({n: stg[n] for n in STAGING_BUILDERS})
-    tables["dim_customers"] = analytics.read("dim_customers")
-    tables["clinical_risk_profile"] = analytics.read("clinical_risk_profile")
+    tables["dim_customers"] = store.read("dim_customers")
+    tables["clinical_risk_profile"] = store.read("clinical_risk_profile")
     report = quality.run_checks(tables, ALL_CHECKS)
-    analytics.write_table("check_report", report, load_id)
-    return analytics.read("check_report")
+    store.write_table("check_report", report, new_load_id())
+    return store.read("check_report")

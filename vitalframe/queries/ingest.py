@@ -1,8 +1,9 @@
 """Extraction and load jobs over a folder of source tables.
 
-Jobs that write keep their raw layer or export under a new folder inside the
-session's checkpoint root (``spark.checkpoint.dir``), which on a cluster is a
-shared file system.
+Load jobs take a ``warehouse`` folder, in which tables live on between runs: a
+table that it holds already is merged into, not loaded again.  Without one, a
+job starts an empty warehouse in a new folder inside the session's checkpoint
+root (``spark.checkpoint.dir``), which on a cluster is a shared file system.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..plans import ingest
 from ..plans.audit import batch_change_audit as _batch_change_audit
+from ..plans.history import extend_history
+from ..plans.quarantine import quarantined_readings, split_readings
 from ..plans.staging import STAGING_BUILDERS, Staging
 from ..schemas import CUSTOMERS, MEDICAL_CHECKUPS, READING_TABLES, SOURCE_TABLES
 from ..session import scratch_dir
@@ -26,8 +29,13 @@ DEFAULT_FILTERS = {"medical_checkups": "checkup_date >= TIMESTAMP_NTZ '2020-01-0
 DEFAULT_LIMITS = {"medical_checkups": 5000, **{t: 10000 for t in READING_TABLES}}
 
 
-def new_store(spark: SparkSession, label: str = "raw") -> TableStore:
-    return TableStore(spark, scratch_dir(spark, label))
+#: Change batches and the stored tables that they are merged into.
+BATCHES = {"customers": "customers_batch", "medical_checkups": "medical_checkups_batch"}
+
+
+def open_warehouse(spark: SparkSession, warehouse: str | None) -> TableStore:
+    """The tables of a lasting folder, or of a new one if none is named."""
+    return TableStore(spark, warehouse or scratch_dir(spark, "warehouse"))
 
 
 def source_table_scan(spark: SparkSession, source_dir: str,
@@ -86,6 +94,38 @@ def table_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def extract_with_table_options(spark: SparkSession, source_dir: str, options: dict[str, ingest.ExtractOptions] | None = None,
+                               warehouse: str | None = None) -> DataFrame:
+    """Extract all source tables, each by its own filter, order and limit; report rows, first and last key.
+
+    By default checkups are those from 2020 on, newest first, and readings go by
+    creation, newest first.  The ordered extracts are stored as ``extract_<table>``.
+    """
+    if options is None:
+        options = {t: ingest.ExtractOptions(order=["created_at desc"]) for t in READING_TABLES}
+        options["medical_checkups"] = ingest.ExtractOptions(DEFAULT_FILTERS["medical_checkups"], ["checkup_date desc"])
+    store = open_warehouse(spark, warehouse)
+    tables = {n: read_table(spark, source_dir, n) for n in SOURCE_TABLES}
+    return spark.createDataFrame(ingest.extract_all(store, tables, options, new_load_id()),
+                                 "table_name string, rows bigint, first_key bigint, last_key bigint")
+
+
+def patient_version_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Every version of each patient record with its period of validity, kept as a table that loads extend."""
+    store = open_warehouse(spark, warehouse)
+    for name in ("customers", BATCHES["customers"]):
+        extend_history(store, "customers_history", CUSTOMERS, read_table(spark, source_dir, name), new_load_id())
+    return store.read("customers_history").select(
+        "customer_id", "version", *CUSTOMERS.non_key_columns, "valid_to", "is_current")
+
+
+def quarantine_bad_readings(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Split the readings into those fit for analysis and a quarantine; list the latter with all reasons."""
+    store = open_warehouse(spark, warehouse)
+    split_readings(store, SourceTables(spark, source_dir), new_load_id())
+    return quarantined_readings(store)
+
+
 def table_census(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw tables with their row counts."""
     tables = {n: read_table(spark, source_dir, n) for n in SOURCE_TABLES}
@@ -105,41 +145,39 @@ def batch_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _seed(store: TableStore, spark: SparkSession, source_dir: str, name: str) -> None:
-    """Load a source table as the stored raw table (full refresh)."""
+    """Load a source table as the stored raw table (full refresh) unless there is one."""
+    if store.exists(name):
+        return
     spec = SOURCE_TABLES[name]
     ingest.full_refresh_table(store, spec, read_table(spark, source_dir, name), new_load_id())
 
 
-def merge_batch(spark: SparkSession, source_dir: str, table: str, batch_table: str,
-                store: TableStore | None = None) -> tuple[TableStore, dict]:
-    """Store ``table`` in a raw layer, then upsert ``batch_table`` into it."""
-    store = store or new_store(spark)
-    if not store.exists(table):
-        _seed(store, spark, source_dir, table)
-    metrics = ingest.merge_table(store, SOURCE_TABLES[table],
-                                 read_table(spark, source_dir, batch_table), new_load_id())
-    return store, metrics
+def merge_batch(spark: SparkSession, source_dir: str, table: str, store: TableStore) -> dict:
+    """Upsert a table's change batch into the stored table, which is loaded first if there is none."""
+    _seed(store, spark, source_dir, table)
+    return ingest.merge_table(store, SOURCE_TABLES[table], read_table(spark, source_dir, BATCHES[table]), new_load_id())
 
 
-def merge_customers_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_customers_batch(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the patient change batch into the stored patient table by customer_id."""
-    store, _ = merge_batch(spark, source_dir, "customers", "customers_batch")
-    return store.read("customers")
+    store = open_warehouse(spark, warehouse)
+    merge_batch(spark, source_dir, "customers", store)
+    return store.read("customers", CUSTOMERS.schema)
 
 
-def merge_checkups_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+def merge_checkups_batch(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the checkup change batch into the stored checkup table by checkup_id."""
-    store, _ = merge_batch(spark, source_dir, "medical_checkups", "medical_checkups_batch")
-    return store.read("medical_checkups")
+    store = open_warehouse(spark, warehouse)
+    merge_batch(spark, source_dir, "medical_checkups", store)
+    return store.read("medical_checkups", MEDICAL_CHECKUPS.schema)
 
 
-def load_metrics_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_metrics_report(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per target table, how merging its change batch changed it."""
-    store = new_store(spark)
+    store = open_warehouse(spark, warehouse)
     load_id = new_load_id()
     rows = []
-    for table, batch in (("customers", "customers_batch"),
-                         ("medical_checkups", "medical_checkups_batch")):
+    for table, batch in BATCHES.items():
         _seed(store, spark, source_dir, table)
         try:
             m = ingest.merge_table(store, SOURCE_TABLES[table],
@@ -154,24 +192,24 @@ def load_metrics_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                        "keys_updated bigint, rows_after bigint")
 
 
-def _incremental(spark: SparkSession, source_dir: str, table: str, batch_table: str) -> DataFrame:
-    store = new_store(spark)
+def _incremental(spark: SparkSession, source_dir: str, table: str, warehouse: str | None) -> DataFrame:
+    store = open_warehouse(spark, warehouse)
     _seed(store, spark, source_dir, table)
     spec = SOURCE_TABLES[table]
-    report = ingest.incremental_load(store, spec, read_table(spark, source_dir, batch_table),
+    report = ingest.incremental_load(store, spec, read_table(spark, source_dir, BATCHES[table]),
                                      new_load_id())
     log.info("incremental load of %s: %s", table, report)
-    return store.read(table)
+    return store.read(table, spec.schema)
 
 
-def incremental_load_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_load_customers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge only patient rows at or after the stored updated_at mark."""
-    return _incremental(spark, source_dir, "customers", "customers_batch")
+    return _incremental(spark, source_dir, "customers", warehouse)
 
 
-def incremental_load_checkups(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_load_checkups(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge only checkup rows at or after the stored checkup_date mark."""
-    return _incremental(spark, source_dir, "medical_checkups", "medical_checkups_batch")
+    return _incremental(spark, source_dir, "medical_checkups", warehouse)
 
 
 def extract_merge_all(spark: SparkSession, source_dir: str, store: TableStore,
@@ -196,9 +234,9 @@ def extract_merge_all(spark: SparkSession, source_dir: str, store: TableStore,
     return results
 
 
-def extract_merge_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Extract the six source tables and merge each into an empty raw layer by key."""
-    store = new_store(spark)
+def extract_merge_all_tables(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Extract the six source tables and merge each into its raw table by key."""
+    store = open_warehouse(spark, warehouse)
     results = extract_merge_all(spark, source_dir, store)
     return spark.createDataFrame(results, "table_name string, source_rows bigint, raw_rows bigint")
 
@@ -212,9 +250,9 @@ def full_refresh_all(spark: SparkSession, source_dir: str, store: TableStore) ->
     return out
 
 
-def full_refresh_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh_all_tables(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace every raw table with its source table's current rows."""
-    store = new_store(spark)
+    store = open_warehouse(spark, warehouse)
     results = full_refresh_all(spark, source_dir, store)
     return spark.createDataFrame(results, "table_name string, raw_rows bigint")
 

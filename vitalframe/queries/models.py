@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import marts
+from ..plans import history, marts
 from ..plans.staging import Staging
 from ..session import scratch_dir
 from ..sources.store import TableStore, new_load_id
@@ -120,3 +120,8 @@ def patient_measurement_timeline(spark: SparkSession, source_dir: str) -> DataFr
 def bmi_change_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
     """BMI at the first and latest checkup per patient and the change."""
     return marts.bmi_change_per_patient(staging(spark, source_dir))
+
+
+def yearly_risk_history(spark: SparkSession, source_dir: str, first_year: int = 2015, last_year: int = 2024) -> DataFrame:
+    """Every patient's current-state risk score as it stood at each year's end."""
+    return history.yearly_risk_history(staging(spark, source_dir), first_year, last_year)

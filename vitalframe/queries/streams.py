@@ -15,7 +15,7 @@ from ..schemas import BLOOD_SUGAR_READINGS, CUSTOMERS, READING_TABLES, spec_for
 from ..session import scratch_dir
 from ..sources.store import TableStore, new_load_id
 from ..sources.tables import read_table
-from ..streaming import jobs
+from ..streaming import attach, jobs
 
 
 def arriving(spark: SparkSession, source_dir: str, name: str,
@@ -92,6 +92,18 @@ def stream_latest_bp_per_patient(spark: SparkSession, source_dir: str,
     return store.read("latest_bp", latest.schema)
 
 
+def stream_attach_readings_to_visits(spark: SparkSession, source_dir: str,
+                                     work_dir: str | None = None,
+                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Attach arriving readings to their visit and patient, also when the visit arrives later."""
+    root = _folder(spark, "stream-attach", work_dir)
+    store = TableStore(spark, f"{root}/state")
+    arrivals = attach.arrivals({n: arriving(spark, source_dir, n, max_files_per_trigger)
+                                for n in (*READING_TABLES, *attach.VISIT_TABLES)})
+    jobs.run(arrivals.writeStream.foreachBatch(attach.attach_batches(store)).option("checkpointLocation", f"{root}/checkpoint"))
+    return attach.attached_readings(store)
+
+
 def stream_monthly_reading_counts(spark: SparkSession, source_dir: str,
                                   work_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,13 +15,14 @@ _TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
     "string": T.StringType(),
+    "boolean": T.BooleanType(),
     "date": T.DateType(),
     "timestamp_ntz": T.TimestampNTZType(),
     "decimal(6,2)": T.DecimalType(6, 2),
 }
 
 
-def _struct(spec: str) -> T.StructType:
+def struct_of(spec: str) -> T.StructType:
     """Build a schema from ``"name type, name type, ..."``; every field is nullable."""
     fields = []
     for item in spec.split(", "):
@@ -50,7 +51,7 @@ class TableSpec:
 
 CUSTOMERS = TableSpec(
     "customers", "customer_id", "updated_at",
-    _struct("customer_id bigint, first_name string, last_name string, email string, "
+    struct_of("customer_id bigint, first_name string, last_name string, email string, "
             "date_of_birth date, gender string, created_at timestamp_ntz, "
             "updated_at timestamp_ntz"),
     not_null=("customer_id", "first_name", "last_name", "email", "date_of_birth", "gender"),
@@ -58,7 +59,7 @@ CUSTOMERS = TableSpec(
 
 MEDICAL_CHECKUPS = TableSpec(
     "medical_checkups", "checkup_id", "checkup_date",
-    _struct("checkup_id bigint, customer_id bigint, checkup_date timestamp_ntz, "
+    struct_of("checkup_id bigint, customer_id bigint, checkup_date timestamp_ntz, "
             "checkup_type string, height_cm decimal(6,2), weight_kg decimal(6,2), "
             "notes string, created_at timestamp_ntz"),
     parent=("customer_id", "customers", "customer_id"),
@@ -67,7 +68,7 @@ MEDICAL_CHECKUPS = TableSpec(
 
 BLOOD_PRESSURE_READINGS = TableSpec(
     "blood_pressure_readings", "reading_id", "created_at",
-    _struct("reading_id bigint, checkup_id bigint, systolic_pressure int, "
+    struct_of("reading_id bigint, checkup_id bigint, systolic_pressure int, "
             "diastolic_pressure int, heart_rate int, measurement_time timestamp_ntz, "
             "notes string, created_at timestamp_ntz"),
     parent=("checkup_id", "medical_checkups", "checkup_id"),
@@ -77,7 +78,7 @@ BLOOD_PRESSURE_READINGS = TableSpec(
 
 BLOOD_SUGAR_READINGS = TableSpec(
     "blood_sugar_readings", "reading_id", "created_at",
-    _struct("reading_id bigint, checkup_id bigint, glucose_level decimal(6,2), "
+    struct_of("reading_id bigint, checkup_id bigint, glucose_level decimal(6,2), "
             "measurement_type string, measurement_time timestamp_ntz, notes string, "
             "created_at timestamp_ntz"),
     parent=("checkup_id", "medical_checkups", "checkup_id"),
@@ -87,7 +88,7 @@ BLOOD_SUGAR_READINGS = TableSpec(
 
 CHOLESTEROL_READINGS = TableSpec(
     "cholesterol_readings", "reading_id", "created_at",
-    _struct("reading_id bigint, checkup_id bigint, total_cholesterol decimal(6,2), "
+    struct_of("reading_id bigint, checkup_id bigint, total_cholesterol decimal(6,2), "
             "ldl_cholesterol decimal(6,2), hdl_cholesterol decimal(6,2), "
             "triglycerides decimal(6,2), fasting_hours int, measurement_time timestamp_ntz, "
             "notes string, created_at timestamp_ntz"),
@@ -98,7 +99,7 @@ CHOLESTEROL_READINGS = TableSpec(
 
 SODIUM_READINGS = TableSpec(
     "sodium_readings", "reading_id", "created_at",
-    _struct("reading_id bigint, checkup_id bigint, sodium_level decimal(6,2), "
+    struct_of("reading_id bigint, checkup_id bigint, sodium_level decimal(6,2), "
             "test_type string, measurement_time timestamp_ntz, notes string, "
             "created_at timestamp_ntz"),
     parent=("checkup_id", "medical_checkups", "checkup_id"),
