@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..plans import history, marts
+from ..plans import history, marts, persons
 from ..plans.staging import Staging
-from ..session import scratch_dir
+from ..session import Scratch, scratch_dir
 from ..sources.store import TableStore, new_load_id
 from ..sources.tables import SourceTables
 
@@ -125,3 +127,28 @@ def bmi_change_per_patient(spark: SparkSession, source_dir: str) -> DataFrame:
 def yearly_risk_history(spark: SparkSession, source_dir: str, first_year: int = 2015, last_year: int = 2024) -> DataFrame:
     """Every patient's current-state risk score as it stood at each year's end."""
     return history.yearly_risk_history(staging(spark, source_dir), first_year, last_year)
+
+
+def unified_patient_mart(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
+    """Lifetime history and risk with duplicate records treated as one person; stored as a table."""
+    return _stored(spark, "unified_patient_mart", persons.unified_patient_mart(staging(spark, source_dir, as_of), as_of), warehouse)
+
+
+def time_to_pressure_control(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long patients with high blood pressure take to reach controlled pressure."""
+    return persons.time_to_pressure_control(staging(spark, source_dir))
+
+
+def deidentified_measurements(spark: SparkSession, source_dir: str, as_of=None, warehouse: str | None = None,
+                              k: int = 10, secret: bytes | None = None) -> DataFrame:
+    """Measurement histories for research without identities; stored as a table.
+
+    Pseudonyms are the same in every run with the same ``secret``.  Without one,
+    a random secret is used and forgotten, so nobody can link two runs.
+    """
+    scratch = Scratch(spark, "deidentify")
+    rows = persons.deidentified_measurements(staging(spark, source_dir, as_of), secret or secrets.token_bytes(32), scratch, k)
+    stored = _stored(spark, "deidentified_measurements", rows, warehouse)
+    for name in ("measured", "published"):
+        scratch.drop(name)
+    return stored
