@@ -123,8 +123,8 @@ def test_only_maximal_conversations_stay(spark):
     rows += [rows[0], (None, 0, "user", "nobody", 0)]
     rows += [(8, i, "user", str(i), 0) for i in range(1100)] + [(9, i, "user", str(i), 0) for i in range(600)]
     log = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part int")
-    got = {(r.conv_id, r.part): (r.n_turns, r.text) for r in format_conversations(log).collect()}
-    assert sorted(got) == [(2, 0), (5, 0), (6, 0), (7, 0), (8, 0), (8, 1), (8, 2)]
-    assert got[5, 0][1] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>unknown\nbye<|im_end|>\n"
-    assert sum(n for (c, _), (n, _) in got.items() if c == 8) == 1100
+    got = {r.conv_id: (r.n_turns, r.text) for r in format_conversations(log).collect()}
+    assert sorted(got) == [2, 5, 6, 7, 8]
+    assert got[5][1] == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>unknown\nbye<|im_end|>\n"
+    assert got[8] == (1100, "".join(f"<|im_start|>user\n{i}<|im_end|>\n" for i in range(1100)))
     assert format_conversations(log.limit(0)).count() == 0

@@ -5,8 +5,8 @@ conversation many times, every snapshot a prefix of the next.  Each turn gets a
 hash of all turns up to it.  A conversation whose last hash is an earlier hash
 of another one is a snapshot and is left out; what remains is rendered.
 
-Turns are handled in blocks of consecutive turn numbers.  A conversation of any
-length is thus spread over many tasks, and its text over several rows.
+Turns are hashed in blocks of consecutive turn numbers, which spreads a very
+long conversation over many tasks.  Only its rendered text comes together.
 """
 
 from __future__ import annotations
@@ -69,20 +69,16 @@ def chat_markup(role: Column, text: Column) -> Column:
 
 
 def format_conversations(log: DataFrame, markup=chat_markup) -> DataFrame:
-    """Rendered maximal conversations: ``conv_id``, ``part``, ``n_turns``, ``text``.
+    """Rendered maximal conversations: ``conv_id``, ``n_turns``, ``text``.
 
     ``log`` has the columns conv_id, turn, role and text; others are ignored.
-    Nearly every conversation is a single part; one with turn numbers beyond a
-    block has more, in order of ``part``.  Repeated rows count once.  Turns with
-    the same number are ordered by their markup.  Rows without a conversation id
-    belong to no conversation and are left out.
+    Each conversation is one row, however long it is.  Repeated rows count once.
+    Turns with the same number are ordered by their markup.  Rows without a
+    conversation id belong to no conversation and are left out.
     """
     turns = _turns(log)
     kept = maximal_conversations(log)
-    # Joined by block as well, so that a very long conversation is no hot key.
-    parts = turns.select("conv_id", "block").distinct().join(kept, "conv_id")
     shown = F.struct("turn", markup(F.col("role"), F.col("text")).alias("line"))
     lines = F.array_sort(F.collect_set(shown))
-    return turns.join(parts, ["conv_id", "block"]).groupBy("conv_id", F.col("block").alias("part")).agg(
-        lines.alias("lines")).select(
-        "conv_id", "part", F.size("lines").alias("n_turns"), F.array_join("lines.line", "").alias("text"))
+    return turns.join(kept, "conv_id").groupBy("conv_id").agg(lines.alias("lines")).select(
+        "conv_id", F.size("lines").alias("n_turns"), F.array_join("lines.line", "").alias("text"))
