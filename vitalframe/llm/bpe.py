@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with a published vocabulary.
 
-New pieces of text are encoded together.  All their symbols lie in one list,
+New pieces of text are encoded together.  All their symbols lie in one array,
 and an index maps each adjacent pair to all its positions.  The pair of lowest
-rank is merged at every position at once, which updates the positions of the
-pairs beside it, until no pair of the vocabulary is left.
+rank is merged at every position at once, which adds the positions of the pairs
+that arise beside it, until no pair of the vocabulary is left.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 #: The vocabulary's own split pattern.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Spaces that touch other white space: there a split depends on both sides.
-WIDE_SPACE = regex.compile(r"^\s|\s\s|\s$")
-#: Chunks and pieces whose ids a Python worker remembers.
-CHUNKS, REMEMBERED = 200_000, 900_000
+#: Pieces whose ids a Python worker remembers at least; it drops the oldest beyond twice as many.
+REMEMBERED = 300_000
+#: Texts whose new pieces are encoded together.
+TOGETHER = 1_000
+NO_RANK = np.iinfo(np.int32).max
 
 
 class Vocabulary:
@@ -37,10 +38,14 @@ class Vocabulary:
         letters = self._letters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.byte_id = [ids[letters[b]] for b in range(256)]
-        self.merges = {}
+        #: First, second and joined symbol of each merge, by rank.
+        self.merges = np.zeros((len(merges), 3), np.int32)
         for rank, pair in enumerate(merges):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[ids[a], ids[b]] = (rank, ids[a + b])
+            self.merges[rank] = ids[a], ids[b], ids[a + b]
+        #: Ranks of all pairs with a symbol in first or second place: the other symbols and the ranks.
+        self.pairs = [self._by_symbol(place) for place in (0, 1)]
+        self.n_symbols = max(*ids.values(), *self.special.values(), 0) + 1
         value = {c: b for b, c in enumerate(letters)}
         self.bytes = {i: bytes(value[c] for c in token) for token, i in ids.items() if i not in self.special.values()}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
@@ -52,88 +57,112 @@ class Vocabulary:
         spare = iter(range(256, 512))
         return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
-    def encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """Ids of each piece, all merged together through an index of pair positions."""
-        ids = [-1]  # no pair crosses this mark, which also ends every piece
-        ends = []
-        for p in pieces:
-            ids.extend(map(self.byte_id.__getitem__, p.encode("utf-8", "replace")))
-            ids.append(-1)
-            ends.append(len(ids))
-        right, left = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        merges, places = self.merges, {}
-        for i, pair in enumerate(zip(ids, ids[1:], strict=False)):
-            if pair in merges:
-                places.setdefault(pair, []).append(i)
-        active = [(*merges[pair], pair) for pair in places]
-        heapq.heapify(active)
+    def _by_symbol(self, place: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        order = np.argsort(self.merges[:, place], kind="stable")
+        symbols, starts = np.unique(self.merges[order, place], return_index=True)
+        return {int(s): (self.merges[ranks, 1 - place], ranks.astype(np.int32))
+                for s, ranks in zip(symbols, np.split(order, starts[1:]), strict=True)}
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as 32-bit numbers, all merged together through an index of pair positions."""
+        if not pieces:
+            return []
+        raw = [p.encode("utf-8", "replace") for p in pieces]
+        # Every piece ends with a mark that no pair crosses; one more stands before the first.
+        ends = np.cumsum([1, *[len(r) + 1 for r in raw]])
+        ids = np.full(ends[-1], -1, np.int32)
+        inside = np.ones(len(ids), bool)
+        inside[ends - 1] = False
+        ids[inside] = np.array(self.byte_id, np.int32)[np.frombuffer(b"".join(raw), np.uint8)]
+        right, left = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        rank_of = np.full(self.n_symbols + 1, NO_RANK, np.int32)  # the last entry serves the marks
+        places: dict[int, list[np.ndarray]] = {}
+        active: list[int] = []
+
+        def index(at: np.ndarray, ranks: np.ndarray) -> None:
+            """Add the pairs at some positions to the index."""
+            known = ranks != NO_RANK
+            if not known.any():
+                return
+            at, ranks = at[known], ranks[known]
+            order = np.argsort(ranks, kind="stable")
+            at, ranks = at[order], ranks[order]
+            cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+            for rank, start, end in zip(ranks[[0, *cuts]].tolist(), [0, *cuts.tolist()], [*cuts.tolist(), len(at)], strict=True):
+                if rank not in places:
+                    places[rank] = []
+                    heapq.heappush(active, rank)
+                places[rank].append(at[start:end])
+
+        def ranks_with(symbol: int, place: int, others: np.ndarray) -> np.ndarray | None:
+            """Ranks of the pairs of ``symbol``, in first or second place, with each of ``others``."""
+            if symbol not in self.pairs[place]:
+                return None
+            partners, ranks = self.pairs[place][symbol]
+            rank_of[partners] = ranks
+            found = rank_of[others]
+            rank_of[partners] = NO_RANK
+            return found
+
+        order = np.argsort(ids[:-1], kind="stable")
+        symbols, starts = np.unique(ids[order], return_index=True)
+        for symbol, at in zip(symbols.tolist(), np.split(order, starts[1:]), strict=True):
+            if (ranks := ranks_with(symbol, 0, ids[at + 1])) is not None:
+                index(at, ranks)
         while active:
-            _, joined, pair = heapq.heappop(active)
-            a, b = pair
-            # Only a pair of equal symbols can overlap itself; it is merged from the left.
-            for i in sorted(places.pop(pair)) if a == b else places.pop(pair):
-                j = right[i]
-                if ids[i] != a or ids[j] != b:
-                    continue  # an earlier merge took one of the two
-                ids[i], ids[j] = joined, -2
-                after = right[i] = right[j]
-                left[after] = i
-                before = left[i]
-                for at, new in ((i, (joined, ids[after])), (before, (ids[before], joined))):
-                    if new in merges:
-                        if new not in places:
-                            places[new] = []
-                            heapq.heappush(active, (*merges[new], new))
-                        places[new].append(at)
-        flat, start, out = np.array(ids, np.int32), 1, []
-        for end in ends:
-            part = flat[start:end]
-            out.append(part[part >= 0])
-            start = end
-        return out
-
-
-def _chunks(text: str) -> list[str]:
-    """Cut a text where no piece can cross: before a space between other characters."""
-    if WIDE_SPACE.search(text):
-        return PIECES.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + c for c in rest]] if text else []
+            rank = heapq.heappop(active)
+            found = places.pop(rank)
+            at = found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+            a, b, joined = self.merges[rank].tolist()
+            second = right[at]
+            here = (ids[at] == a) & (ids[second] == b)  # earlier merges may have taken one of the two
+            at, second = at[here], second[here]
+            if a == b and len(at) > 1:  # only such a pair can overlap itself; it is merged from the left
+                numbers = np.arange(len(at))
+                first = np.where(np.concatenate(([True], at[1:] != second[:-1])), numbers, 0)
+                free = (numbers - np.maximum.accumulate(first)) % 2 == 0
+                at, second = at[free], second[free]
+            if not len(at):
+                continue
+            ids[at], ids[second] = joined, -2
+            after = right[second]
+            right[at], left[after] = after, at
+            if (ranks := ranks_with(joined, 0, ids[after])) is not None:
+                index(at, ranks)
+            before = left[at]
+            if (ranks := ranks_with(joined, 1, ids[before])) is not None:
+                index(before, ranks)
+        kept = ids >= 0
+        cuts = (np.cumsum(kept)[ends - 1] * 4).tolist()
+        data = ids[kept].tobytes()
+        return [data[i:j] for i, j in zip(cuts, cuts[1:], strict=False)]
 
 
 class Encoder:
-    """Encodes texts, remembering the ids of what it has met."""
+    """Encodes texts, remembering the ids of the pieces it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        special = sorted(vocabulary.special, key=len, reverse=True)
-        self.special = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
+        self.special = {t: np.int32(i).tobytes() for t, i in vocabulary.special.items()}
+        self.recent = dict(self.special)
+        self.older: dict[str, bytes] = {}
+        special = sorted(self.special, key=len, reverse=True)
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [self._parts(t or "") for t in texts]
-        each = {c for parts in split for c in parts}
-        if len(self.known) + len(each) > CHUNKS:
-            self.known = {}
-        new = [c for c in each if c not in self.known]
-        pieces = [() if c in self.vocabulary.special else PIECES.findall(c) for c in new]
-        if len(self.pieces) > REMEMBERED:
-            self.pieces = {}
-        fresh = list({p for ps in pieces for p in ps if p not in self.pieces})
-        self.pieces.update(zip(fresh, [i.tobytes() for i in self.vocabulary.encode_pieces(fresh)], strict=True))
-        for chunk, ps in zip(new, pieces, strict=True):
-            if chunk in self.vocabulary.special:
-                self.known[chunk] = np.int32(self.vocabulary.special[chunk]).tobytes()
-            else:
-                self.known[chunk] = b"".join([self.pieces[p] for p in ps])
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
-
-    def _parts(self, text: str) -> list[str]:
-        if not self.special or not self.special.search(text):
-            return _chunks(text)
-        return [c for part in self.special.split(text) if part
-                for c in ([part] if part in self.vocabulary.special else _chunks(part))]
+        split = [self._pieces(t or "") for t in texts]
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, dict(self.special)
+        missing = set().union(*split).difference(self.recent)
+        new = [p for p in missing if p not in self.older]
+        self.recent.update({p: self.older[p] for p in missing if p in self.older})
+        self.recent.update(zip(new, self.vocabulary.encode_pieces(new), strict=True))
+        return [np.frombuffer(b"".join(map(self.recent.__getitem__, pieces)), np.int32) for pieces in split]
+
+    def _pieces(self, text: str) -> list[str]:
+        if not self.marks or not self.marks.search(text):
+            return PIECES.findall(text)
+        return [p for part in self.marks.split(text) for p in ([part] if part in self.special else PIECES.findall(part))]
 
 
 @functools.cache
@@ -143,7 +172,7 @@ def _encoder(definition: str) -> Encoder:
 
 
 def _encoded(encoder: Encoder, batch: pa.Array) -> pa.ListArray:
-    parts = [ids for i in range(0, len(batch), 500) for ids in encoder.encode(batch[i:i + 500].to_pylist())]
+    parts = [ids for i in range(0, len(batch), TOGETHER) for ids in encoder.encode(batch[i:i + TOGETHER].to_pylist())]
     offsets = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(parts) if parts else np.zeros(0, np.int32))
 
