@@ -24,7 +24,7 @@ def near_copies(rng):
 
 def test_classes_and_links_match_all_pairs(spark):
     texts = near_copies(random.Random(5))
-    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, part int")
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, kept_row int")
     sets = []
     for t in texts:
         w = (t or "").lower().split()

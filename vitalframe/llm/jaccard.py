@@ -228,7 +228,8 @@ def similarity_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     links = found.groupBy("entry").agg(F.sum("links").alias("links"))
     named = (entries.select("entry", "key", "copies").join(joined, "entry", "left").join(links, "entry", "left")
              .withColumn("class", F.coalesce("component", "entry")))
-    names = named.groupBy("class").agg(F.min("key").alias("class_id"))
+    # Stored, so that the join can be split where very many entries share a class.
+    names = scratch.save(named.groupBy("class").agg(F.min("key").alias("class_id")), "names")
     classes = scratch.save(named.join(names, "class").select(
         "entry", F.hex("class").alias("class"), "class_id",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "classes")
@@ -247,7 +248,7 @@ def one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text", **se
     """
     scratch = Scratch(docs.sparkSession, "one-per-class")
     first = F.min(F.struct(F.col(key).isNull(), key, "row")).alias("first")
+    kept_row = "kept_row" + "_" * max(map(len, docs.columns))  # longer than any name of the documents
     keep = scratch.save(similarity_classes(docs, key, text, **settings).groupBy("class").agg(first).select(
-        F.col("first.row").alias("kept_row")), "keep")
-    kept = docs.join(keep, row_key(key, text) == F.col("kept_row")).dropDuplicates(["kept_row"])
-    return kept.drop("kept_row")
+        F.col("first.row").alias(kept_row)), "keep")
+    return docs.join(keep, row_key(key, text) == F.col(kept_row)).dropDuplicates([kept_row]).drop(kept_row)
