@@ -75,8 +75,8 @@ def test_merge_does_not_shuffle_the_stored_table_for_a_small_batch(spark, workdi
     target = raw(spark, "customers", [{"customer_id": i} for i in range(100)])
     batch = raw(spark, "customers", [{"customer_id": 5}, {"customer_id": 500}])
     latest = Scratch(spark, "test").save(ingest.dedupe_by_key(batch, CUSTOMERS), "latest")
-    p = plan(ingest.upsert(target, latest, ["customer_id"]))
-    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+    joins = [line for line in plan(ingest.upsert(target, latest, ["customer_id"])).split("\n") if "LeftAnti" in line or "LeftSemi" in line]
+    assert len(joins) == 2 and all("BroadcastHashJoin" in j for j in joins)
 
 
 def test_spread_join_deals_a_frequent_key_over_tasks(spark):

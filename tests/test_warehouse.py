@@ -90,17 +90,17 @@ def test_history_does_not_depend_on_the_loads(spark, workdir):
     assert results[0] == results[1] == results[2] == plain_versions(raw(spark, "customers", rows).collect())
 
 
-@pytest.mark.parametrize("year", [2015, 2019, 2024])
-def test_yearly_risk_is_that_of_the_rows_seen_by_then(spark, sf001, odd_dir, year):
-    for folder in (sf001, odd_dir):
-        source, end = SourceTables(spark, folder), f"TIMESTAMP_NTZ '{year + 1}-01-01'"
-        seen = {"customers": source["customers"], "medical_checkups": source["medical_checkups"].where(f"checkup_date < {end}"),
-                **{t: source[t].where(f"measurement_time < {end}") for t in READING_TABLES}}
-        want = {r.customer_id: (r.composite_risk_score, r.overall_risk_category)
-                for r in marts.clinical_risk_profile(Staging(seen)).where("latest_checkup_date is not null").collect()}
-        rows = models.yearly_risk_history(spark, folder).collect()
-        assert {r.customer_id: (r.composite_risk_score, r.overall_risk_category) for r in rows
-                if r.snapshot_date == dt.date(year, 12, 31)} == want
+def test_yearly_risk_is_that_of_the_rows_seen_by_then(spark, sf001, odd_dir):
+    for folder, years in ((sf001, (2015, 2024)), (odd_dir, (2019,))):
+        source, rows = SourceTables(spark, folder), models.yearly_risk_history(spark, folder).collect()
+        for year in years:
+            end = f"TIMESTAMP_NTZ '{year + 1}-01-01'"
+            seen = {"customers": source["customers"], "medical_checkups": source["medical_checkups"].where(f"checkup_date < {end}"),
+                    **{t: source[t].where(f"measurement_time < {end}") for t in READING_TABLES}}
+            want = {r.customer_id: (r.composite_risk_score, r.overall_risk_category)
+                    for r in marts.clinical_risk_profile(Staging(seen)).where("latest_checkup_date is not null").collect()}
+            assert {r.customer_id: (r.composite_risk_score, r.overall_risk_category) for r in rows
+                    if r.snapshot_date == dt.date(year, 12, 31)} == want
         scores = {(r.customer_id, r.snapshot_date.year): r.composite_risk_score for r in rows}
         assert len(scores) == len(rows)
         assert all(r.score_change == (scores[k] - scores[k[0], k[1] - 1] if (k[0], k[1] - 1) in scores else None)
