@@ -92,8 +92,8 @@ def replace_rows(store: TableStore, name: str, latest: DataFrame, keys: list[str
         store.write_table(name, latest, load_id)
     while True:
         base, buckets = store.current_path(name), store.buckets(name)
-        stored = store.read(name, latest.schema)
-        rows = stored.count()
+        stored, rows = store.read(name, latest.schema), store.row_count(name)
+        rows = stored.count() if rows is None else rows
         if not n:
             return {"keys_inserted": 0, "keys_updated": 0, "rows_after": rows}
         if buckets is None or rows + n > 4 * BUCKET_ROWS * len(buckets):
