@@ -37,7 +37,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     # A merge join at every size: disk use then grows in step with the input.
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id").hint("merge")
-    return quality_rules(docs, docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    return quality_rules(docs, good)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
