@@ -39,6 +39,11 @@ def test_latest_readings_are_classified_after_the_reduction(spark, sf001):
         assert label in after and label not in before
 
 
+def test_timeline_does_not_gather_the_measurements_of_a_checkup(spark, sf001):
+    p = plan(models.patient_measurement_timeline(spark, sf001))
+    assert "ShuffledHashJoin [checkup_id" in p and "BuildRight" in p and "Sort" not in p
+
+
 def test_column_pruning(spark, sf001):
     p = plan(models.latest_checkups(spark, sf001))
     assert "notes" not in p.split("ReadSchema")[1].split("\n")[0]

@@ -430,8 +430,9 @@ def patient_measurement_timeline(stg: Staging) -> DataFrame:
     """Every staged measurement as one long (patient, measure, value) table.
 
     Each reading kind is unpivoted with ``stack`` (a narrow generator), the
-    four are unioned and joined once to checkups on ``checkup_id``; adaptive
-    execution splits a checkup that carries a large share of the readings.
+    four are unioned and joined once to checkups on ``checkup_id``.  A task
+    holds only its checkups and lets the measurements pass by unsorted, so its
+    memory does not grow with a checkup that carries a large share of them.
     """
     sources = {"pressure": stg.pressure, "glucose": stg.glucose,
                "cholesterol": stg.cholesterol, "sodium": stg.sodium}
@@ -445,7 +446,7 @@ def patient_measurement_timeline(stg: Staging) -> DataFrame:
     for p in parts[1:]:
         longs = longs.unionByName(p)
     visits = stg.checkups.select("checkup_id", "customer_id", "checkup_date")
-    return longs.join(visits, "checkup_id", "inner").select(
+    return longs.join(visits.hint("shuffle_hash"), "checkup_id", "inner").select(
         "customer_id", "checkup_id", "checkup_date", "reading_id", "measure", "value",
         "measurement_time")
 
