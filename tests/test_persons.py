@@ -5,9 +5,14 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.helpers import d, raw
+from vitalframe.operators import spread
 from vitalframe.plans import marts, persons
+from vitalframe.plans.staging import Staging
 from vitalframe.queries import analysis, models
+from vitalframe.schemas import READING_TABLES
 from vitalframe.session import Scratch
 from vitalframe.sources.store import TableStore
 
@@ -93,3 +98,18 @@ def test_deidentified_measurements(spark, folder, workdir, caplog, capfd):
         assert secret.decode() not in text and secret.hex() not in text
     other = models.deidentified_measurements(spark, folder, AS_OF, workdir, secret=b"another")
     assert not {r.pseudonym for r in other.collect()} & names.keys()
+
+
+def test_a_patient_with_most_measurements_is_cut_over_tasks(spark, monkeypatch):
+    at = dt.datetime(2024, 1, 1)
+    tables = {name: raw(spark, name, []) for name in READING_TABLES}
+    tables["customers"] = raw(spark, "customers", [{"customer_id": 1}])
+    tables["medical_checkups"] = raw(spark, "medical_checkups", [
+        {"checkup_id": 1, "customer_id": 1, "checkup_date": at, "height_cm": d(170), "weight_kg": d(70)}])
+    tables["blood_pressure_readings"] = raw(spark, "blood_pressure_readings", [
+        {"reading_id": i, "checkup_id": 1, "systolic_pressure": 120, "diastolic_pressure": 80, "heart_rate": 70,
+         "measurement_time": at + dt.timedelta(days=i)} for i in range(200)])
+    monkeypatch.setattr(spread, "TASK_ROWS", 100)
+    rows = persons.deidentified_measurements(Staging(tables, as_of=AS_OF), b"made up", Scratch(spark, "test"), k=1)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 200

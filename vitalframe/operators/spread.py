@@ -1,4 +1,4 @@
-"""Joining many rows per key with one row per key when some keys hold very many rows."""
+"""Dealing rows out so that tasks stay small, also when some keys hold very many rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 16
+#: Rows that one task should sort or compare with each other: 100 to 250 MB of memory.
+TASK_ROWS = 1_000_000
+
+
+def tasks_for(rows: int) -> int:
+    """Number of partitions to deal ``rows`` out to, so that the memory of a task stays the same as they grow."""
+    return max(1, -(-rows // TASK_ROWS))
 
 
 def spread_join(rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner",

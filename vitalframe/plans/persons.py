@@ -13,9 +13,11 @@ from pyspark.sql import types as T
 
 from ..functions import scoring
 from ..functions.common import as_of_date
+from ..operators.spread import tasks_for
+from ..schemas import READING_TABLES
 from ..session import Scratch
 from .analysis import duplicate_patient_groups
-from .marts import DIM_FLAG_COLUMNS, patient_history, patient_measurement_timeline
+from .marts import DIM_FLAG_COLUMNS, TIMELINE_MEASURES, patient_history, patient_measurement_timeline
 from .staging import Staging
 
 GENDERS = ("Male", "Female", "Other", "Prefer not to say")
@@ -95,12 +97,15 @@ def deidentified_measurements(stg: Staging, secret: bytes, scratch: Scratch, k:
     """Every measurement with a pseudonym in place of the patient and days in place of dates.
 
     Patients are withheld if fewer than ``k`` with measurements share their age
-    group and gender.  Rows are dealt out by pseudonym, so their order tells
-    nothing.  Intermediate tables in ``scratch`` hold patient ids: drop them
+    group and gender.  Rows are sorted by what is published, so their order tells
+    nothing; a patient with very many rows is cut over several tasks.  Intermediate tables in ``scratch`` hold patient ids: drop them
     (``measured``, ``published``) once the result is stored.
     """
     timeline = patient_measurement_timeline(stg).where("customer_id is not null")
-    measured = scratch.save(timeline.distinct().select("customer_id", "measure", "value", "measurement_time"), "measured")
+    most = sum(len(measures) * stg.raw[table].count()
+               for table, measures in zip(READING_TABLES, TIMELINE_MEASURES.values(), strict=True))
+    once = timeline.repartition(tasks_for(most), "reading_id", "measure").distinct()
+    measured = scratch.save(once.select("customer_id", "measure", "value", "measurement_time"), "measured")
     first = stg.checkups.groupBy("customer_id").agg(F.to_date(F.min("checkup_date")).alias("first_day"))
     gender = F.when(F.col("gender").isin(*GENDERS), F.col("gender")).otherwise("Unknown").alias("gender")
     patients = measured.select("customer_id").distinct().join(
@@ -110,6 +115,7 @@ def deidentified_measurements(stg: Staging, secret: bytes, scratch: Scratch, k:
     published = scratch.save(
         patients.join(common, F.col("age_group").eqNullSafe(F.col("age")) & (F.col("gender") == F.col("sex")), "left_semi")
         .withColumn("pseudonym", pseudonyms(secret)("customer_id")), "published")
-    return measured.join(published, "customer_id").select(
+    order = ["pseudonym", "measure", "day", "value"]
+    return measured.join(published.hint("shuffle_hash"), "customer_id").select(
         "pseudonym", "age_group", "gender", F.datediff(F.to_date("measurement_time"), "first_day").alias("day"), "measure", "value",
-    ).repartition("pseudonym").sortWithinPartitions("pseudonym", "measure", "day", "value")
+    ).repartitionByRange(tasks_for(measured.count()), *order).sortWithinPartitions(*order)
