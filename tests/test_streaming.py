@@ -1,14 +1,17 @@
 """Streaming jobs: batch-split and restart independence, against the batch results."""
 
 import os
+import re
 from collections import Counter
 
+from vitalframe.operators import spread
 from vitalframe.plans import ingest, marts
 from vitalframe.plans.staging import Staging, stg_blood_pressure_readings
 from vitalframe.queries import ingest as ingest_jobs
 from vitalframe.queries import streams
 from vitalframe.schemas import CUSTOMERS, READING_TABLES
 from vitalframe.sources.tables import SourceTables, read_table
+from vitalframe.streaming import attach
 
 
 def split_table(spark, src_dir, name, out_dir, parts):
@@ -143,3 +146,14 @@ def test_readings_wait_for_their_visit(spark, sf001, odd_dir, workdir):
             out = streams.stream_attach_readings_to_visits(spark, src, work_dir=work)
         rows = out.collect()
         assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+
+
+def test_readings_of_a_visit_are_attached_without_gathering_them(spark, monkeypatch):
+    monkeypatch.setattr(spread, "TASK_ROWS", 100)
+    new = spark.createDataFrame([(7, i % 16, "sodium_readings", i // 2, None, None, None) for i in range(1000)], attach.READINGS)
+    visits = spark.createDataFrame([(7, 0, None, 3)], attach.VISITS)
+    out = attach._attach(visits)(spark.createDataFrame([], attach.READINGS), new, attach.PLACE)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [checkup_id" in plan and "SortMergeJoin" not in plan
+    assert re.search(r"hashpartitioning\(checkup_id#\d+L, slot#\d+, 10\), REPARTITION_BY_NUM", plan)
+    assert out.where("attached and customer_id = 3").count() == new.distinct().count()

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.spread import SLOTS
+from ..operators.spread import SLOTS, tasks_for
 from ..plans.ingest import replace_rows, stored_rows
 from ..schemas import struct_of
 from ..session import Scratch
@@ -53,13 +53,16 @@ def _latest_visits(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFr
 
 
 def _attach(visits: DataFrame) -> Callable:
-    """Stored and new readings, with what ``visits`` says of their checkups."""
-    known = visits.select("checkup_id", F.struct("customer_id", "checkup_date").alias("visit"))
+    """Stored and new readings, copies once, with what ``visits`` says of their checkups.
+
+    A task holds only its visits while readings pass by, as one checkup may have very many.
+    """
+    known = visits.select("checkup_id", F.struct("customer_id", "checkup_date").alias("visit")).hint("shuffle_hash")
 
     def combine(stored: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
         before = F.when(F.col("attached"), F.struct("customer_id", "checkup_date"))
-        readings = stored.unionByName(new.where("reading_id is not null")).groupBy(*keys, "table_name", "reading_id").agg(
-            F.max(before).alias("before"))
+        rows = stored.unionByName(new.where("reading_id is not null")).repartition(tasks_for(stored.count() + new.count()), *keys)
+        readings = rows.groupBy(*keys, "table_name", "reading_id").agg(F.max(before).alias("before"))
         now = F.coalesce("visit", "before")
         return readings.join(known, "checkup_id", "left").select(
             *keys, "table_name", "reading_id", now["customer_id"].alias("customer_id"), now["checkup_date"].alias("checkup_date"),
@@ -73,16 +76,17 @@ def attach_batches(store: TableStore) -> Callable:
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         scratch, load_id = Scratch(batch.sparkSession, "micro-batch"), f"{new_load_id()}-epoch{epoch_id}"
-        rows = scratch.save(batch.distinct(), "rows")
+        rows = scratch.save(batch, "rows")
         new = scratch.save(_latest_visits(batch.sparkSession.createDataFrame([], VISITS), rows.where("rank is not null").select(
             *VISITS.names), ["checkup_id"]).select(*VISITS.names), "visits")
         replace_rows(store, "visits", new, ["checkup_id"], load_id, _latest_visits)
 
         named = rows.select("checkup_id").distinct()
         visits = stored_rows(store, "visits", VISITS, named, ["checkup_id"]).join(named, "checkup_id", "left_semi")
-        slots = F.when(F.col("reading_id").isNull(), F.sequence(F.lit(0), F.lit(SLOTS - 1))).otherwise(
-            F.array(F.pmod(F.xxhash64("reading_id"), F.lit(SLOTS)).cast("int")))
-        touched = rows.select("checkup_id", "table_name", "reading_id", F.explode(slots).alias("slot")).distinct().select(
+        places = new.select("checkup_id", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"))
+        readings = rows.where("reading_id is not null").select(
+            "checkup_id", "table_name", "reading_id", F.pmod(F.xxhash64("reading_id"), F.lit(SLOTS)).cast("int").alias("slot"))
+        touched = readings.unionByName(places, allowMissingColumns=True).select(
             *[F.col(f.name) if f.name in ("checkup_id", "table_name", "reading_id", "slot") else F.lit(None).cast(f.dataType).alias(f.name)
               for f in READINGS.fields])
         replace_rows(store, "readings", scratch.save(touched, "touched"), PLACE, load_id, _attach(scratch.save(visits, "known")))
